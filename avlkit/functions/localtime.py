@@ -81,7 +81,7 @@ def strict_date(text: Column | str) -> Column:
     No trimming: ' 2013-01-15', '15/01/2013' and '2013-02-30' are all null.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_date(t, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(t, "yyyy-MM-dd")
     shaped = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(shaped & (F.date_format(parsed, "yyyy-MM-dd") == t), parsed)
 

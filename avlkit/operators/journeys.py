@@ -289,18 +289,17 @@ def congestion_episodes(pings: DataFrame) -> DataFrame:
     w_all = Window.partitionBy(*RUN).orderBy(*order)
     w_same = Window.partitionBy(*RUN, "congestion").orderBy(*order)
     islands = (
-        rows.withColumn("_island", F.row_number().over(w_all) - F.row_number().over(w_same))
+        rows.withColumn("_rn", F.row_number().over(w_all))
+        .withColumn("_island", F.col("_rn") - F.row_number().over(w_same))
         .filter(F.col("congestion") == 1)
         .groupBy(*RUN, "_island")
         .agg(
-            F.min(F.struct("ts_us", F.col("longitude").isNull().alias("_ln"), "longitude",
-                           F.col("latitude").isNull().alias("_la"), "latitude",
-                           "stop_id")).alias("_first"),
+            F.min(F.struct("_rn", "ts_us", "stop_id")).alias("_first"),
             F.max("ts_us").alias("end_us"),
             F.count(F.lit(1)).alias("reports"),
         )
     )
-    w_ep = Window.partitionBy(*RUN).orderBy("_first")
+    w_ep = Window.partitionBy(*RUN).orderBy("_first._rn")
     return islands.select(
         *RUN,
         F.row_number().over(w_ep).cast("int").alias("episode"),

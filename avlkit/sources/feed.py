@@ -89,7 +89,7 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
         return raw
     if isinstance(dtype, T.DateType):
         return F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                      F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+                      F.try_to_date(raw, "yyyy-MM-dd"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast(dtype))
     return raw.try_cast(dtype)

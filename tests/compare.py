@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -41,7 +41,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 8)
+        return (x is None, str(type(x)), str(x))
+    return tuple(one(x) for x in row)
 
 
 def rows_of_spark(df: DataFrame) -> list[tuple]:
@@ -58,7 +62,7 @@ def rows_of_sql(tables_dir: str, sql: str) -> list[tuple]:
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
