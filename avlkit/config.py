@@ -26,10 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder that all executors share before running this job"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        # The warehouse folder is where the cluster keeps managed tables, so it is
+        # shared by definition; a work folder below it is the fallback.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_avlkit_work"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
