@@ -23,6 +23,10 @@ CORRUPT_COLUMN = "corrupt_record"
 
 N_FIELDS = len(PING_FIELDS)
 
+# Text accepted for whole-number and decimal fields; anything else is a bad field.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def is_feed_file(file_path: Column | str) -> Column:
     """True when the last segment of the path contains '.csv'."""
@@ -91,8 +95,8 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
         return F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                       F.try_to_date(raw, "yyyy-MM-dd"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast(dtype))
-    return raw.try_cast(dtype)
+        return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(dtype))
+    return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(dtype))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
