@@ -241,7 +241,7 @@ def line_route_order(pings: DataFrame, min_share: float = 0.25) -> DataFrame:
     runs = seqs.groupBy("line_id", "direction").agg(F.count(F.lit(1)).alias("runs"))
     per_stop = (
         positions.groupBy("line_id", "direction", "stop_id")
-        .agg(F.count(F.lit(1)).alias("seen"), F.median("rel").alias("med"))
+        .agg(F.count(F.lit(1)).alias("seen"), F.percentile_approx("rel", 0.5, 10_000).alias("med"))
         .join(runs, ["line_id", "direction"])
         .filter(F.col("seen") >= F.lit(min_share) * F.col("runs"))
     )
