@@ -182,3 +182,12 @@ SELECT line_id, CAST(hour(timezone('{R.zone}', to_timestamp(start_us // 1000000)
   count(*) AS runs, avg(last_delay - first_delay) AS mean_gain, max(last_delay - first_delay) AS max_gain
 FROM s JOIN rl USING (vehicle_journey_id, time_frame)
 WHERE first_delay IS NOT NULL AND last_delay IS NOT NULL GROUP BY ALL"""
+
+
+def eta_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the stop ETA model on runs before the cutoff, save it, and predict the later runs."""
+    from avlkit.config import fresh_subdir
+    from avlkit.operators import eta
+
+    path = model_path or fresh_subdir(spark, "eta-model")
+    return eta.eta_model(pings(spark, tables_dir), path, R.cutoff)
