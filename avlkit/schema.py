@@ -44,3 +44,46 @@ def ping_schema_with(*extra: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType(
         list(PING_SCHEMA.fields) + [T.StructField(name, dtype, True) for name, dtype in extra]
     )
+
+
+# The stored tables besides pings, with their declared schemas.
+FEED_LINES_SCHEMA = T.StructType([
+    T.StructField("line_uid", T.LongType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
+VIEWPORT_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("start_longitude", T.DoubleType()),
+    T.StructField("start_latitude", T.DoubleType()),
+    T.StructField("end_longitude", T.DoubleType()),
+    T.StructField("end_latitude", T.DoubleType()),
+])
+
+TRAVEL_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("date_text", T.StringType()),
+    T.StructField("line_text", T.StringType()),
+    T.StructField("stop_id", T.IntegerType()),
+])
+
+STOP_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("date_text", T.StringType()),
+    T.StructField("local_hour", T.IntegerType()),
+    T.StructField("stop_id", T.IntegerType()),
+])
+
+TABLE_SCHEMAS = {
+    "pings": PING_SCHEMA,
+    "feed_lines": FEED_LINES_SCHEMA,
+    "viewport_requests": VIEWPORT_REQUESTS_SCHEMA,
+    "travel_requests": TRAVEL_REQUESTS_SCHEMA,
+    "stop_requests": STOP_REQUESTS_SCHEMA,
+}
