@@ -130,36 +130,56 @@ def area_traffic_by_date(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFram
     )
 
 
-def hourly_area_traffic(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
-                        zone: str = SERVICE_ZONE) -> DataFrame:
-    """Distinct journeys per area, local date and hour before the cutoff date.
+def area_hour_journeys(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """Pings and congested pings per area, local date, local hour and journey id.
 
-    Hours without pings have no row, not a zero.
+    Counting its rows gives distinct journeys per area-hour (a null id is one group,
+    so it counts once); summing gives pings. The baseline and the evaluation period
+    both read this one aggregate, so the ping table is scanned and shuffled once for
+    both, and the shuffled rows are journey-hours rather than pings.
     """
     return (
         _area_pings(pings, zone)
-        .filter(F.col("local_date") < F.lit(cutoff))
+        .groupBy("area", "local_date", "local_hour", "vehicle_journey_id")
+        .agg(
+            F.count(F.lit(1)).alias("pings"),
+            F.count_if(F.col("congestion") == 1).alias("congested_pings"),
+        )
+    )
+
+
+def _hourly_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
+    return (
+        journey_hours.filter(F.col("local_date") < F.lit(cutoff))
         .groupBy("area", "local_date", "local_hour")
-        .agg(journeys_count().alias("journeys"))
+        .agg(F.count(F.lit(1)).alias("journeys"))
     )
 
 
+def hourly_area_traffic(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
+                        zone: str = SERVICE_ZONE) -> DataFrame:
+    """Distinct journeys per area, local date and hour before the cutoff date.
+
+    Hours without pings have no row, not a zero.
+    """
+    return _hourly_from(area_hour_journeys(pings, zone), cutoff)
+
+
+def _baseline_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
+    return _hourly_from(journey_hours, cutoff).agg(F.avg("journeys").alias("avg_journeys"))
+
+
 def traffic_baseline(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
                      zone: str = SERVICE_ZONE) -> DataFrame:
     """One row: mean journeys per area-hour in the baseline period, all areas together."""
-    return hourly_area_traffic(pings, cutoff, zone).agg(F.avg("journeys").alias("avg_journeys"))
+    return _baseline_from(area_hour_journeys(pings, zone), cutoff)
 
 
-def _evaluation_area_hours(pings: DataFrame, cutoff: dt.date, zone: str) -> DataFrame:
-    """Pings and congested pings per area, local date and hour from the cutoff on."""
+def _evaluation_hours_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
     return (
-        _area_pings(pings, zone)
-        .filter(F.col("local_date") >= F.lit(cutoff))
+        journey_hours.filter(F.col("local_date") >= F.lit(cutoff))
         .groupBy("area", "local_date", "local_hour")
-        .agg(
-            F.count(F.lit(1)).alias("pings"),
-            F.count_if(F.col("congestion") == 1).alias("congested_pings"),
-        )
+        .agg(F.sum("pings").alias("pings"), F.sum("congested_pings").alias("congested_pings"))
     )
 
 
@@ -179,25 +199,27 @@ def busy_areas(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
     The comparison mixes units (pings over the whole evaluation period against
     journeys per hour) on purpose. No rows when there is no baseline.
     """
-    return _busy_from(_evaluation_area_hours(pings, cutoff, zone),
-                      traffic_baseline(pings, cutoff, zone))
+    jh = area_hour_journeys(pings, zone)
+    return _busy_from(_evaluation_hours_from(jh, cutoff), _baseline_from(jh, cutoff)).select(
+        "area", F.col("pings").cast("bigint").alias("pings"))
 
 
 def congested_buses(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
                     zone: str = SERVICE_ZONE) -> DataFrame:
     """Congested pings per busy area, local date and hour from the cutoff on.
 
-    The evaluation period is aggregated once to area-hours (tiny: areas x dates x
-    hours); both the busy-area gate and the congestion counts read that aggregate,
-    so Spark reuses its exchange. At most four areas pass the gate, so the
-    semi join broadcasts a side of at most four rows.
+    Baseline, busy-area gate and congestion counts all derive from one aggregate of
+    journey-hours, so Spark reuses its exchange. At most four areas pass the gate, so
+    the semi join broadcasts a side of at most four rows.
     """
-    hours = _evaluation_area_hours(pings, cutoff, zone)
-    busy = _busy_from(hours, traffic_baseline(pings, cutoff, zone)).select("area")
+    jh = area_hour_journeys(pings, zone)
+    hours = _evaluation_hours_from(jh, cutoff)
+    busy = _busy_from(hours, _baseline_from(jh, cutoff)).select("area")
     return (
         hours.filter(F.col("congested_pings") > 0)
         .join(F.broadcast(busy), "area", "left_semi")
-        .select("area", "local_date", "local_hour", "congested_pings")
+        .select("area", "local_date", "local_hour",
+                F.col("congested_pings").cast("bigint").alias("congested_pings"))
     )
 
 
