@@ -34,6 +34,11 @@ def line_day_delay(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
 
 
+def numbered_lines(df: DataFrame) -> DataFrame:
+    """Rows whose line id, trimmed, is a whole number above 0 (drops '0', '46A', '1.5' and null)."""
+    return df.filter(is_numbered_line("line_id"))
+
+
 def delay_dates_per_line(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """Line-days of numbered lines whose mean delay is above the mean delay of all pings.
 

@@ -48,6 +48,18 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], payload: lis
     return out.select(*keys, *[F.col("_first")[c].alias(c) for c in order + carried])
 
 
+def dedupe_by_key(pings: DataFrame, keys: list[str]) -> DataFrame:
+    """One whole row per key (null is a key value): the earliest, then lowest longitude, latitude.
+
+    Further ties are broken on the remaining columns, so the kept row is fully
+    determined. Computed as a partial aggregate of structs, not a window.
+    """
+    order = ["ts_us", "longitude", "latitude"]
+    rest = [c for c in pings.columns if c not in order and c not in keys]
+    kept = first_per_key(pings, keys, order + rest, [])
+    return kept.select(*pings.columns)
+
+
 def _at_stop(pings: DataFrame) -> Column:
     return F.col("at_stop") == 1
 

@@ -34,6 +34,27 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by:
     return w.start()
 
 
+def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None = None,
+                 mode: str = "append", query_name: str | None = None, available_now: bool = False,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream into any built-in sink (``parquet``, ``console``, ``memory``, ...).
+
+    The checkpoint is always set, so the query can be restarted where it stopped.
+    ``available_now`` processes what is there and stops; ``processing_time`` sets a
+    fixed trigger interval; neither gives Spark's default of back-to-back batches.
+    """
+    w = df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
+    if path:
+        w = w.option("path", path)
+    if query_name:
+        w = w.queryName(query_name)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    elif processing_time:
+        w = w.trigger(processingTime=processing_time)
+    return w.start()
+
+
 def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``path/_batch=<id>``.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from avlkit.config import SERVICE_ZONE
 from avlkit.schema import PING_SCHEMA
 from avlkit.sources.feed import FEED_FILE_GLOB
 
@@ -58,3 +59,17 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path)
     )
+
+
+def read_ping_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1,
+                          zone: str = SERVICE_ZONE) -> DataFrame:
+    """Typed pings with local time from raw feed files arriving under ``root``.
+
+    Each new feed file is read once, cleaned (non-ASCII removed, split on whitespace),
+    parsed with the fixed schema and validated; records that fail validation are left
+    out here (``avlkit.streaming.queries.ingest_quarantine`` keeps them).
+    """
+    from avlkit.streaming.queries import feed_stream_records, ingest_good_pings
+
+    records = feed_stream_records(read_feed_stream(spark, root, max_files_per_trigger))
+    return ingest_good_pings(records, zone)

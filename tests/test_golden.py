@@ -147,3 +147,34 @@ def test_local_time_is_session_zone_independent(spark):
             assert got == [c[1] for c in cases], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbered_lines(golden):
+    kept = delays.numbered_lines(golden)
+    assert kept.count() == 14
+    assert {r.line_id for r in kept.select("line_id").distinct().collect()} == {"1", "10", "2"}
+
+
+def test_dedupe_by_key_keeps_earliest_whole_row(golden):
+    timed = add_local_time(golden)
+    kept = stops.dedupe_by_key(timed, ["vehicle_journey_id", "local_date"])
+    assert kept.columns == timed.columns
+    rows = {(r.vehicle_journey_id, r.local_date): r.ts_us for r in kept.collect()}
+    assert len(rows) == 11
+    assert rows[(101, D15)] == 1358236800000000 and rows[(None, D15)] == 1358238900000000
+
+
+def test_union_areas_matches_grouping(golden):
+    from avlkit.operators.reports import order_report, report_head, union_areas
+
+    with_area = areas.assign_area(add_local_time(golden))
+    per_area = {a: with_area.filter(F.col("area") == a).drop("area") for a in areas.AREAS}
+    stacked = union_areas(per_area)
+    assert stacked.count() == with_area.count() == 15
+    by_union = sorted(tuple(r) for r in stacked.groupBy("local_date", "area").agg(
+        areas.journeys_count().alias("j")).collect())
+    by_group = [tuple(r) for r in areas.buses_per_area(golden).collect()]
+    assert by_union == sorted(by_group)
+    counts = stops.buses_at_stop(golden, D15, 8, 20)
+    assert [r.line_id for r in order_report(counts, ["line_id"]).collect()] == ["1", "10", "2"]
+    assert [r.line_id for r in report_head(counts, ["line_id"], 2).collect()] == ["1", "10"]
