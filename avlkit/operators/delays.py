@@ -11,7 +11,7 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlkit.config import SERVICE_ZONE
@@ -216,3 +216,24 @@ def unusual_line_days(pings: DataFrame, z: float = 2.0, zone: str = SERVICE_ZONE
         .filter(F.abs(F.col("score")) > F.lit(z))
         .select("line_id", "local_date", "avg_delay", "mu", "sd", "score")
     )
+
+
+def line_punctuality_trend(pings: DataFrame, early: int = -60, late: int = 300, days: int = 7,
+                           zone: str = SERVICE_ZONE) -> DataFrame:
+    """Daily on-time share per line with its rolling mean over the last ``days`` dates.
+
+    ``rolling_share`` pools the reports of the line's dates within ``days`` calendar
+    days up to and including the date (on-time reports over all reports, so busy days
+    weigh more). The window runs over the per-(line, date) aggregate, a few dozen rows
+    per line.
+    """
+    daily = (
+        on_time_share_per_line_day(pings, early, late, zone)
+        .filter(F.col("line_id").isNotNull())
+        .withColumn("_day", F.unix_date("local_date"))
+    )
+    w = Window.partitionBy("line_id").orderBy("_day").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "line_id", "local_date", "pings", "on_time", "share",
+        (F.sum("on_time").over(w) / F.sum("pings").over(w)).alias("rolling_share"),
+    )

@@ -324,3 +324,26 @@ def delay_growth_per_line(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFra
         F.avg("gain").alias("mean_gain"),
         F.max("gain").alias("max_gain"),
     )
+
+
+def stop_dwell_outliers(pings: DataFrame, z: float = 3.0, min_runs: int = 5) -> DataFrame:
+    """Runs that stood at a stop much longer than runs usually do there.
+
+    Per stop: mean and population standard deviation of ``dwell_s`` over its runs
+    (stops with fewer than ``min_runs`` runs or no spread are left out). One row per
+    (run, stop) whose dwell is more than ``z`` deviations above the stop's mean.
+    """
+    dwell = stop_dwell_times(pings)
+    stats = (
+        dwell.groupBy("stop_id")
+        .agg(F.avg("dwell_s").alias("mean_s"), F.stddev_pop("dwell_s").alias("sd_s"),
+             F.count(F.lit(1)).alias("runs"))
+        .filter((F.col("runs") >= min_runs) & (F.col("sd_s") > 0))
+    )
+    score = (F.col("dwell_s") - F.col("mean_s")) / F.col("sd_s")
+    return (
+        dwell.join(stats, "stop_id")
+        .withColumn("score", score)
+        .filter(F.col("score") > F.lit(z))
+        .select(*RUN, "stop_id", "arrive_us", "dwell_s", "mean_s", "sd_s", "score")
+    )

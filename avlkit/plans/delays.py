@@ -124,3 +124,17 @@ s AS (SELECT line_id, avg(avg_delay) AS mu, stddev_pop(avg_delay) AS sd, count(*
       GROUP BY line_id HAVING count(*) >= 3 AND stddev_pop(avg_delay) > 0)
 SELECT line_id, local_date, avg_delay, mu, sd, (avg_delay - mu) / sd AS score
 FROM k JOIN s USING (line_id) WHERE abs((avg_delay - mu) / sd) > 2.0"""
+
+
+def line_punctuality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.line_punctuality_trend(pings(spark, tables_dir), -60, 300, 7, R.zone)
+
+
+LINE_PUNCTUALITY_TREND_SQL = f"""WITH {PINGS_LOCAL_SQL},
+d AS (SELECT line_id, local_date, count(*) AS pings,
+        count(*) FILTER (WHERE delay BETWEEN -60 AND 300) AS on_time FROM pl
+      WHERE delay IS NOT NULL AND line_id IS NOT NULL GROUP BY line_id, local_date)
+SELECT line_id, local_date, pings, on_time, on_time / pings AS share,
+  sum(on_time) OVER w / sum(pings) OVER w AS rolling_share
+FROM d WINDOW w AS (PARTITION BY line_id ORDER BY local_date
+                    RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""

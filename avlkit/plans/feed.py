@@ -140,3 +140,18 @@ LOAD_PING_TABLE_SQL = f"""WITH {_PARSED_SQL}
 SELECT CAST(timezone('{R.zone}', to_timestamp(ts_us // 1000000)) AS DATE) AS local_date,
   count(*) FILTER (WHERE reason IS NULL) AS pings, count(*) FILTER (WHERE reason IS NOT NULL) AS corrupt
 FROM flagged GROUP BY ALL"""
+
+
+def feed_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_delivery_latency(_feed(spark, tables_dir), 24.0)
+
+
+FEED_DELIVERY_LATENCY_SQL = rf"""WITH {_PARSED_SQL},
+g AS (SELECT file_path, count(*) AS records, max(ts_us) AS last_report_us FROM flagged
+      WHERE reason IS NULL GROUP BY file_path),
+f AS (SELECT file_path, max(modified_at) AS modified_at FROM feed_lines
+      WHERE regexp_matches(file_path, '\.csv[^/]*$') GROUP BY file_path)
+SELECT file_path, coalesce(records, 0) AS records, last_report_us, CAST(modified_at AS TIMESTAMP) AS modified_at,
+  (epoch_us(modified_at) - last_report_us) / 3600000000.0 AS latency_h,
+  coalesce((epoch_us(modified_at) - last_report_us) / 3600000000.0 > 24.0, false) AS late
+FROM f LEFT JOIN g USING (file_path)"""

@@ -191,3 +191,15 @@ def eta_model(spark: SparkSession, tables_dir: str, model_path: str | None = Non
 
     path = model_path or fresh_subdir(spark, "eta-model")
     return eta.eta_model(pings(spark, tables_dir), path, R.cutoff)
+
+
+def stop_dwell_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.stop_dwell_outliers(pings(spark, tables_dir), 3.0, 5)
+
+
+STOP_DWELL_OUTLIERS_SQL = f"""WITH {_DWELL_SQL},
+s AS (SELECT stop_id, avg(dwell_s) AS mean_s, stddev_pop(dwell_s) AS sd_s, count(*) AS runs FROM dw
+      GROUP BY stop_id HAVING count(*) >= 5 AND stddev_pop(dwell_s) > 0)
+SELECT vehicle_journey_id, time_frame, stop_id, arrive_us, dwell_s, mean_s, sd_s,
+  (dwell_s - mean_s) / sd_s AS score
+FROM dw JOIN s USING (stop_id) WHERE (dwell_s - mean_s) / sd_s > 3.0"""

@@ -229,3 +229,27 @@ def late_feed_records(feed_lines: DataFrame, block_lines: int = 65_536) -> DataF
         .select("file_path", "line_no", "piece", "ts_us",
                 (F.col("_prior") - F.col("ts_us")).alias("behind_us"))
     )
+
+
+def feed_delivery_latency(feed_lines: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """How long after its newest report each feed file was delivered.
+
+    Per feed file (ignored files excluded): good records, the newest report time
+    among them, the file's modification time, ``latency_h`` = hours from the newest
+    report to the modification time, and ``late`` when that exceeds ``late_hours``.
+    Files without a good record have null times and are never late.
+    """
+    good = good_feed_pings(feed_lines)
+    per_file = good.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"), F.max("ts_us").alias("last_report_us"))
+    files = (
+        feed_lines.filter(is_feed_file("file_path"))
+        .groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
+    )
+    latency = (F.unix_micros("modified_at") - F.col("last_report_us")) / F.lit(3_600_000_000.0)
+    return (
+        files.join(per_file, "file_path", "left")
+        .select("file_path", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                "last_report_us", "modified_at", latency.alias("latency_h"))
+        .withColumn("late", F.coalesce(F.col("latency_h") > F.lit(late_hours), F.lit(False)))
+    )
