@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlkit.config import BASELINE_CUTOFF, SERVICE_ZONE
@@ -148,12 +148,29 @@ def area_hour_journeys(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
 
 
-def _hourly_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
-    return (
-        journey_hours.filter(F.col("local_date") < F.lit(cutoff))
+def area_hours(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
+               zone: str = SERVICE_ZONE) -> DataFrame:
+    """One row per (area, local date, hour) with the figures both periods need.
+
+    ``journeys`` (distinct, null as one), ``pings`` and ``congested_pings`` per
+    area-hour, plus ``baseline``, the mean journeys per area-hour before the cutoff, and
+    ``evaluation_pings``, the area's pings from the cutoff on. The last two are window
+    aggregates over this table, which holds at most 4 areas x dates x 24 hours rows
+    however many pings there are; the pings are scanned and shuffled once.
+    """
+    before = F.col("local_date") < F.lit(cutoff)
+    hours = (
+        area_hour_journeys(pings, zone)
         .groupBy("area", "local_date", "local_hour")
-        .agg(F.count(F.lit(1)).alias("journeys"))
+        .agg(F.count(F.lit(1)).alias("journeys"), F.sum("pings").alias("pings"),
+             F.sum("congested_pings").alias("congested_pings"))
     )
+    everything = Window.partitionBy()
+    per_area = Window.partitionBy("area")
+    return hours.withColumns({
+        "baseline": F.avg(F.when(before, F.col("journeys"))).over(everything),
+        "evaluation_pings": F.sum(F.when(~before, F.col("pings"))).over(per_area),
+    })
 
 
 def hourly_area_traffic(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
@@ -162,34 +179,22 @@ def hourly_area_traffic(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
 
     Hours without pings have no row, not a zero.
     """
-    return _hourly_from(area_hour_journeys(pings, zone), cutoff)
-
-
-def _baseline_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
-    return _hourly_from(journey_hours, cutoff).agg(F.avg("journeys").alias("avg_journeys"))
+    return (
+        area_hour_journeys(pings, zone)
+        .filter(F.col("local_date") < F.lit(cutoff))
+        .groupBy("area", "local_date", "local_hour")
+        .agg(F.count(F.lit(1)).alias("journeys"))
+    )
 
 
 def traffic_baseline(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
                      zone: str = SERVICE_ZONE) -> DataFrame:
     """One row: mean journeys per area-hour in the baseline period, all areas together."""
-    return _baseline_from(area_hour_journeys(pings, zone), cutoff)
-
-
-def _evaluation_hours_from(journey_hours: DataFrame, cutoff: dt.date) -> DataFrame:
-    return (
-        journey_hours.filter(F.col("local_date") >= F.lit(cutoff))
-        .groupBy("area", "local_date", "local_hour")
-        .agg(F.sum("pings").alias("pings"), F.sum("congested_pings").alias("congested_pings"))
-    )
+    return hourly_area_traffic(pings, cutoff, zone).agg(F.avg("journeys").alias("avg_journeys"))
 
 
-def _busy_from(area_hours: DataFrame, baseline: DataFrame) -> DataFrame:
-    threshold = baseline.select("avg_journeys").scalar()
-    return (
-        area_hours.groupBy("area")
-        .agg(F.sum("pings").alias("pings"))
-        .filter(F.col("pings") > threshold)
-    )
+def _busy(hours: DataFrame) -> Column:
+    return F.col("evaluation_pings") > F.col("baseline")
 
 
 def busy_areas(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
@@ -199,25 +204,25 @@ def busy_areas(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
     The comparison mixes units (pings over the whole evaluation period against
     journeys per hour) on purpose. No rows when there is no baseline.
     """
-    jh = area_hour_journeys(pings, zone)
-    return _busy_from(_evaluation_hours_from(jh, cutoff), _baseline_from(jh, cutoff)).select(
-        "area", F.col("pings").cast("bigint").alias("pings"))
+    hours = area_hours(pings, cutoff, zone)
+    return (
+        hours.filter(_busy(hours))
+        .select("area", F.col("evaluation_pings").cast("bigint").alias("pings"))
+        .distinct()
+    )
 
 
 def congested_buses(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
                     zone: str = SERVICE_ZONE) -> DataFrame:
     """Congested pings per busy area, local date and hour from the cutoff on.
 
-    Baseline, busy-area gate and congestion counts all derive from one aggregate of
-    journey-hours, so Spark reuses its exchange. At most four areas pass the gate, so
-    the semi join broadcasts a side of at most four rows.
+    One pass over the pings builds the area-hour table; the baseline and the busy-area
+    gate are window aggregates over it, so no second scan and no join is needed.
     """
-    jh = area_hour_journeys(pings, zone)
-    hours = _evaluation_hours_from(jh, cutoff)
-    busy = _busy_from(hours, _baseline_from(jh, cutoff)).select("area")
+    hours = area_hours(pings, cutoff, zone)
     return (
-        hours.filter(F.col("congested_pings") > 0)
-        .join(F.broadcast(busy), "area", "left_semi")
+        hours.filter((F.col("local_date") >= F.lit(cutoff)) & (F.col("congested_pings") > 0)
+                     & _busy(hours))
         .select("area", "local_date", "local_hour",
                 F.col("congested_pings").cast("bigint").alias("congested_pings"))
     )

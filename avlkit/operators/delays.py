@@ -43,13 +43,22 @@ def delay_dates_per_line(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFram
     """Line-days of numbered lines whose mean delay is above the mean delay of all pings.
 
     The global mean includes every line ('0', lettered and null lines too); only the
-    reported line-days are restricted to numbered lines. The line filter is on a group
-    key, so Catalyst applies it before the aggregation.
+    reported line-days are restricted to numbered lines. One pass over the pings gives
+    the sum and count of delays per line-day; the global mean is the ratio of their
+    totals (a window over that aggregate, which holds lines x dates rows), identical
+    to the mean over all pings because the sums are exact integers.
     """
-    threshold = global_avg_delay(pings).select("avg_delay").scalar()
+    days = (
+        ensure_local_time(pings, zone)
+        .groupBy("line_id", "local_date")
+        .agg(F.sum("delay").alias("_sum"), F.count("delay").alias("_n"))
+    )
+    everything = Window.partitionBy()
+    threshold = F.sum("_sum").over(everything) / F.sum("_n").over(everything)
     return (
-        line_day_delay(pings, zone)
-        .filter(is_numbered_line("line_id") & (F.col("avg_delay") > threshold))
+        days.withColumns({"avg_delay": F.col("_sum") / F.col("_n"), "_global": threshold})
+        .filter(is_numbered_line("line_id") & (F.col("avg_delay") > F.col("_global")))
+        .select("line_id", "local_date", "avg_delay")
         .orderBy("line_id", "local_date")
     )
 
