@@ -193,7 +193,7 @@ def traffic_baseline(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
     return hourly_area_traffic(pings, cutoff, zone).agg(F.avg("journeys").alias("avg_journeys"))
 
 
-def _busy(hours: DataFrame) -> Column:
+def _busy() -> Column:
     return F.col("evaluation_pings") > F.col("baseline")
 
 
@@ -206,7 +206,7 @@ def busy_areas(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
     """
     hours = area_hours(pings, cutoff, zone)
     return (
-        hours.filter(_busy(hours))
+        hours.filter(_busy())
         .select("area", F.col("evaluation_pings").cast("bigint").alias("pings"))
         .distinct()
     )
@@ -222,7 +222,7 @@ def congested_buses(pings: DataFrame, cutoff: dt.date = BASELINE_CUTOFF,
     hours = area_hours(pings, cutoff, zone)
     return (
         hours.filter((F.col("local_date") >= F.lit(cutoff)) & (F.col("congested_pings") > 0)
-                     & _busy(hours))
+                     & _busy())
         .select("area", "local_date", "local_hour",
                 F.col("congested_pings").cast("bigint").alias("congested_pings"))
     )

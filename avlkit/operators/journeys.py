@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlkit.config import SERVICE_ZONE
@@ -61,7 +61,7 @@ def journey_time_to_stop(pings: DataFrame, line_id: str, date: dt.date, stop_id:
     )
 
 
-def time_to_stop_message(stop_id, line_id, date, avg_minutes) -> F.Column:
+def time_to_stop_message(stop_id: Column, line_id: Column, date: Column, avg_minutes: Column) -> Column:
     """The one-line reply: stop, line, date and mean minutes to six decimals; null without minutes."""
     text = F.format_string("Time to bus stop %d for line %s, at date %s: %.6f minutes",
                            stop_id, line_id, F.date_format(date, "yyyy-MM-dd"), avg_minutes)
