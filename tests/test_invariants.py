@@ -92,3 +92,15 @@ def test_plans_run_no_python_and_no_action_while_building(spark, sf_small, plan)
     text = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+
+
+def test_stored_table_prunes_date_partitions(spark, sf_small, scratch_dir):
+    from avlkit.functions.localtime import add_local_time
+
+    p = read_pings(spark, sf_small)
+    add_local_time(p).write.partitionBy("local_date").parquet(f"{scratch_dir}/pings")
+    stored = spark.read.parquet(f"{scratch_dir}/pings")
+    report = stops.buses_at_stop(stored, R.date, R.hour, R.stop_id)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(local_date" in plan and "local_date#" in plan
+    assert rows_of_spark(report) == rows_of_spark(stops.buses_at_stop(p, R.date, R.hour, R.stop_id))
