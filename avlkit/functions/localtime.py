@@ -50,6 +50,14 @@ def add_local_time(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
 
 
+def with_date_hour(df: DataFrame) -> DataFrame:
+    """Add ``local_date`` and ``local_hour`` from an existing ``local_ts`` wall-clock column."""
+    return df.withColumns({
+        "local_date": F.col("local_ts").cast("date"),
+        "local_hour": F.hour("local_ts").cast("int"),
+    })
+
+
 def ensure_local_time(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """Add the local time columns unless the table already carries them.
 
