@@ -40,14 +40,7 @@ def add_local_time(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     Daylight-saving rules of the zone apply: both passes of a repeated autumn hour map
     to the same wall time. A null ``ts_us`` gives three nulls.
     """
-    local_ts = local_ts_of("ts_us", zone)
-    return pings.withColumns(
-        {
-            "local_ts": local_ts,
-            "local_date": local_ts.cast("date"),
-            "local_hour": F.hour(local_ts).cast("int"),
-        }
-    )
+    return with_date_hour(pings.withColumn("local_ts", local_ts_of("ts_us", zone)))
 
 
 def with_date_hour(df: DataFrame) -> DataFrame:
