@@ -92,3 +92,31 @@ def test_eta_beats_stop_mean_baseline(spark, scratch_dir, folder):
     assert row.n > 0 and row.nulls == 0
     assert row.mae <= row.baseline
     assert os.path.isdir(f"{scratch_dir}/model/stops") and os.path.isdir(f"{scratch_dir}/model/hours")
+
+
+def test_line_route_order_is_consistent(spark, sf_mid):
+    from avlkit.operators import journeys
+
+    pings = read_pings(spark, sf_mid)
+    routes = journeys.line_route_order(pings, min_share=0.25).collect()
+    assert routes
+    seqs = journeys.journey_stop_sequence(pings).join(journeys.run_line_directions(pings),
+                                                      ["vehicle_journey_id", "time_frame"]).collect()
+    by_route: dict = {}
+    for r in seqs:
+        by_route.setdefault((r.line_id, r.direction), []).append(list(r.stops))
+    for route in routes:
+        runs = by_route[(route.line_id, route.direction)]
+        assert route.runs == len(runs)
+        stops_ = list(route.stops)
+        assert len(stops_) == len(set(stops_)) == route.n_stops
+        for s in stops_:
+            assert sum(s in run for run in runs) >= 0.25 * len(runs)
+        # Consecutive route stops appear in that order in most runs that visit both.
+        agree = total = 0
+        for a, b in zip(stops_, stops_[1:]):
+            for run in runs:
+                if a in run and b in run:
+                    total += 1
+                    agree += run.index(a) < run.index(b)
+        assert total == 0 or agree >= 0.5 * total
