@@ -347,3 +347,40 @@ def stop_dwell_outliers(pings: DataFrame, z: float = 3.0, min_runs: int = 5) ->
         .filter(F.col("score") > F.lit(z))
         .select(*RUN, "stop_id", "arrive_us", "dwell_s", "mean_s", "sd_s", "score")
     )
+
+
+def segment_speed_by_hour(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """Mean speed between consecutive stop visits of runs, per line, stop pair and local hour.
+
+    A leg runs from the last at-stop report at one stop to the first at-stop report at
+    the next stop of the same run (stops ordered by arrival); its distance is the
+    haversine distance between those two positions and its time the gap between them.
+    Legs without positions or with no elapsed time are left out. ``hour`` is the local
+    hour of leaving.
+    """
+    from avlkit.functions.geo import EARTH_RADIUS_KM, haversine
+
+    at = (
+        _known_run(pings)
+        .filter((F.col("at_stop") == 1) & F.col("stop_id").isNotNull()
+                & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    )
+    visits = at.groupBy(*RUN, "stop_id").agg(
+        F.min(F.struct("ts_us", "longitude", "latitude")).alias("_in"),
+        F.max(F.struct("ts_us", "longitude", "latitude")).alias("_out"),
+    ).join(run_lines(pings), RUN)
+    w = Window.partitionBy(*RUN).orderBy(F.col("_in.ts_us"), "stop_id")
+    legs = visits.select(
+        "line_id", F.col("stop_id").alias("from_stop"), F.lead("stop_id").over(w).alias("to_stop"),
+        F.col("_out").alias("_from"), F.lead("_in").over(w).alias("_to"),
+    ).filter(F.col("to_stop").isNotNull())
+    seconds = (F.col("_to.ts_us") - F.col("_from.ts_us")) / F.lit(1_000_000.0)
+    km = haversine(F.col("_from.longitude"), F.col("_from.latitude"),
+                   F.col("_to.longitude"), F.col("_to.latitude"), EARTH_RADIUS_KM)
+    return (
+        legs.withColumns({"_s": seconds, "_km": km, "hour": local_hour_of(F.col("_from.ts_us"), zone)})
+        .filter(F.col("_s") > 0)
+        .groupBy("line_id", "from_stop", "to_stop", "hour")
+        .agg(F.count(F.lit(1)).alias("legs"), F.avg("_km").alias("mean_km"),
+             F.avg(F.col("_km") / F.col("_s") * F.lit(3600.0)).alias("mean_kmh"))
+    )

@@ -203,3 +203,27 @@ s AS (SELECT stop_id, avg(dwell_s) AS mean_s, stddev_pop(dwell_s) AS sd_s, count
 SELECT vehicle_journey_id, time_frame, stop_id, arrive_us, dwell_s, mean_s, sd_s,
   (dwell_s - mean_s) / sd_s AS score
 FROM dw JOIN s USING (stop_id) WHERE (dwell_s - mean_s) / sd_s > 3.0"""
+
+
+def segment_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.segment_speed_by_hour(pings(spark, tables_dir), R.zone)
+
+
+SEGMENT_SPEED_BY_HOUR_SQL = f"""WITH stopped AS (SELECT * FROM pings WHERE at_stop = 1 AND stop_id IS NOT NULL
+    AND vehicle_journey_id IS NOT NULL AND time_frame IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL),
+v AS (SELECT vehicle_journey_id, time_frame, stop_id,
+        min({{'t': ts_us, 'lon': longitude, 'lat': latitude}}) AS vin,
+        max({{'t': ts_us, 'lon': longitude, 'lat': latitude}}) AS vout
+      FROM stopped GROUP BY ALL),
+{_RUN_LINE_SQL},
+legs AS (SELECT rl.line_id, v.stop_id AS from_stop, lead(v.stop_id) OVER w AS to_stop, vout AS f, lead(vin) OVER w AS t
+  FROM v JOIN rl USING (vehicle_journey_id, time_frame)
+  WINDOW w AS (PARTITION BY vehicle_journey_id, time_frame ORDER BY vin.t, v.stop_id)),
+k AS (SELECT line_id, from_stop, to_stop,
+    CAST(hour(timezone('{R.zone}', to_timestamp(f.t // 1000000))) AS INTEGER) AS hour,
+    (t.t - f.t) / 1000000.0 AS s,
+    2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(t.lat) - radians(f.lat)) / 2), 2)
+      + cos(radians(f.lat)) * cos(radians(t.lat)) * pow(sin((radians(t.lon) - radians(f.lon)) / 2), 2)))) AS km
+  FROM legs WHERE to_stop IS NOT NULL)
+SELECT line_id, from_stop, to_stop, hour, count(*) AS legs, avg(km) AS mean_km, avg(km / s * 3600) AS mean_kmh
+FROM k WHERE s > 0 GROUP BY ALL"""
