@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from avlkit.config import SERVICE_ZONE
 from avlkit.functions.localtime import ensure_local_time, in_local_window, local_hour_of
+from avlkit.operators.ordered import with_previous, with_running_count
 from avlkit.operators.stops import first_per_key
 from avlkit.schema import PING_COLUMNS
 
@@ -278,35 +279,30 @@ def midnight_crossing_journeys(pings: DataFrame, zone: str = SERVICE_ZONE) -> Da
 def congestion_episodes(pings: DataFrame) -> DataFrame:
     """Maximal runs of consecutive congested reports within each journey run.
 
-    Gaps and islands: within a run, the difference between a report's position and its
-    position among reports of equal congestion is constant along an island.
+    Reports of a run are ordered by time, then longitude and latitude (nulls last),
+    with the remaining columns only breaking ties. A congested report starts an
+    episode when the report before it is not congested or does not exist; the episode
+    number is the running count of starts. Both steps use the bucketed helpers, so a
+    run id shared by many reports is still ordered in hour-sized pieces.
     """
     rows = _known_run(pings).filter(F.col("congestion").isNotNull()).distinct()
-    order = [F.col("ts_us"), F.col("longitude").asc_nulls_last(), F.col("latitude").asc_nulls_last()]
-    # The remaining columns only make the order total, so both numberings agree on ties.
-    order += [F.col(c).asc_nulls_last() for c in PING_COLUMNS
-              if c not in ("ts_us", "longitude", "latitude", "congestion")]
-    w_all = Window.partitionBy(*RUN).orderBy(*order)
-    w_same = Window.partitionBy(*RUN, "congestion").orderBy(*order)
-    islands = (
-        rows.withColumn("_rn", F.row_number().over(w_all))
-        .withColumn("_island", F.col("_rn") - F.row_number().over(w_same))
-        .filter(F.col("congestion") == 1)
-        .groupBy(*RUN, "_island")
-        .agg(
-            F.min(F.struct("_rn", "ts_us", "stop_id")).alias("_first"),
-            F.max("ts_us").alias("end_us"),
-            F.count(F.lit(1)).alias("reports"),
-        )
-    )
-    w_ep = Window.partitionBy(*RUN).orderBy("_first._rn")
-    return islands.select(
-        *RUN,
-        F.row_number().over(w_ep).cast("int").alias("episode"),
-        F.col("_first.ts_us").alias("start_us"),
-        "end_us",
-        "reports",
-        F.col("_first.stop_id").alias("start_stop"),
+    order = [F.col("ts_us")]
+    for c in ("longitude", "latitude"):
+        order += [F.col(c).isNull(), F.col(c)]
+    for c in PING_COLUMNS:
+        if c not in ("ts_us", "longitude", "latitude", "vehicle_journey_id", "time_frame"):
+            order += [F.col(c).isNull(), F.col(c)]
+    flagged = with_previous(rows, RUN, order, ["congestion"]).withColumn(
+        "_start", (F.col("congestion") == 1) & F.coalesce(F.col("prev_congestion") != 1, F.lit(True)))
+    numbered = with_running_count(flagged, RUN, order, "_start", "_episode")
+    first = F.min(F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(order)], F.col("stop_id").alias("_stop")))
+    return (
+        numbered.filter(F.col("congestion") == 1)
+        .groupBy(*RUN, "_episode")
+        .agg(first.alias("_first"), F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("reports"))
+        .select(*RUN, F.col("_episode").cast("int").alias("episode"),
+                F.col("_first._o0").alias("start_us"), "end_us", "reports",
+                F.col("_first._stop").alias("start_stop"))
     )
 
 
