@@ -4,8 +4,9 @@ The centre is one global aggregate. It enters the per-ping predicate as a scalar
 subquery, which Spark runs once and inlines as a literal: the ping table is not joined
 to anything, and the four quadrants are one ``area`` column instead of four filtered
 copies of the table. ``area`` has only four values, so no operator here partitions or
-windows raw pings by it; every aggregate keys on area together with finer columns, or
-runs after a partial (map-side) aggregation.
+windows raw pings by it: aggregates key on area together with finer columns (date,
+hour, journey), and the only windows run over the area-hour table, at most four
+areas x dates x 24 rows.
 """
 
 from __future__ import annotations
