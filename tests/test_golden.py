@@ -178,3 +178,23 @@ def test_union_areas_matches_grouping(golden):
     counts = stops.buses_at_stop(golden, D15, 8, 20)
     assert [r.line_id for r in order_report(counts, ["line_id"]).collect()] == ["1", "10", "2"]
     assert [r.line_id for r in report_head(counts, ["line_id"], 2).collect()] == ["1", "10"]
+
+
+def test_empty_input(spark):
+    from avlkit.schema import PING_SCHEMA
+
+    empty = spark.createDataFrame([], PING_SCHEMA)
+    mid = areas.geo_midpoint(empty).collect()
+    assert len(mid) == 1 and all(v is None for v in mid[0])
+    assert areas.buses_per_area(empty).count() == 0
+    assert areas.traffic_baseline(empty).first().avg_journeys is None
+    assert areas.busy_areas(empty).count() == 0
+    assert areas.congested_buses(empty).count() == 0
+    assert delays.global_avg_delay(empty).first().avg_delay is None
+    assert delays.delay_dates_per_line(empty).count() == 0
+    assert delays.operator_delay(empty).count() == 0
+    assert stops.stops_per_line(empty).count() == 0
+    assert stops.buses_at_stop(empty, D15, 8, 20).count() == 0
+    assert stops.stop_visits_in_box(empty, **BOX).count() == 0
+    row = journeys.time_to_stop(empty, "1", D15, 20).collect()
+    assert [(r.avg_minutes, r.journeys, r.message) for r in row] == [(None, 0, None)]
