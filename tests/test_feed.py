@@ -113,3 +113,21 @@ def test_late_records_independent_of_block_size(spark, sf_mid, block):
     base = feed.late_feed_records(lines)
     other = feed.late_feed_records(lines, block_lines=block)
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_load_replaces_only_loaded_dates(spark, sf_mid, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf_mid, "feed_lines.parquet"))
+    pings_path, quarantine_path = f"{scratch_dir}/pings", f"{scratch_dir}/quarantine"
+    load.load_feed(lines, pings_path, quarantine_path)
+    before = {r.local_date: r["count"] for r in spark.read.parquet(pings_path).groupBy("local_date").count().collect()}
+    one_file = lines.filter(F.col("file_path") == lines.select(F.min("file_path")).first()[0])
+    reloaded = {r.local_date for r in load.load_feed(one_file, pings_path, quarantine_path).collect() if r.pings}
+    after = {r.local_date: r["count"] for r in spark.read.parquet(pings_path).groupBy("local_date").count().collect()}
+    assert reloaded and set(before) - reloaded
+    for d, n in before.items():
+        if d not in reloaded:
+            assert after[d] == n
+    expected = {r.local_date: r["count"] for r in load.add_local_time(feed.good_feed_pings(one_file))
+                .groupBy("local_date").count().collect()}
+    for d in reloaded:
+        assert after[d] == expected[d]
