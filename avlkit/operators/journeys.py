@@ -380,3 +380,21 @@ def segment_speed_by_hour(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFra
         .agg(F.count(F.lit(1)).alias("legs"), F.avg("_km").alias("mean_km"),
              F.avg(F.col("_km") / F.col("_s") * F.lit(3600.0)).alias("mean_kmh"))
     )
+
+
+def headway_regularity(pings: DataFrame, min_headways: int = 3, zone: str = SERVICE_ZONE) -> DataFrame:
+    """How regular a line's service is at each stop: spread of headways against their mean.
+
+    Per (line, stop) over all dates: headways (from ``stop_headways``), their mean and
+    population standard deviation in seconds, and ``cv`` = deviation / mean; pairs with
+    fewer than ``min_headways`` headways are left out. A high ``cv`` means irregular
+    service (bunching followed by long gaps).
+    """
+    return (
+        stop_headways(pings, zone)
+        .groupBy("line_id", "stop_id")
+        .agg(F.count(F.lit(1)).alias("headways"), F.avg("headway_s").alias("mean_s"),
+             F.stddev_pop("headway_s").alias("sd_s"))
+        .filter(F.col("headways") >= min_headways)
+        .withColumn("cv", F.when(F.col("mean_s") > 0, F.col("sd_s") / F.col("mean_s")))
+    )

@@ -227,3 +227,13 @@ k AS (SELECT line_id, from_stop, to_stop,
   FROM legs WHERE to_stop IS NOT NULL)
 SELECT line_id, from_stop, to_stop, hour, count(*) AS legs, avg(km) AS mean_km, avg(km / s * 3600) AS mean_kmh
 FROM k WHERE s > 0 GROUP BY ALL"""
+
+
+def headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.headway_regularity(pings(spark, tables_dir), 3, R.zone)
+
+
+HEADWAY_REGULARITY_SQL = f"""WITH {_HEADWAYS_SQL}
+SELECT line_id, stop_id, count(*) AS headways, avg(headway_s) AS mean_s, stddev_pop(headway_s) AS sd_s,
+  CASE WHEN avg(headway_s) > 0 THEN stddev_pop(headway_s) / avg(headway_s) END AS cv
+FROM h GROUP BY line_id, stop_id HAVING count(*) >= 3"""
