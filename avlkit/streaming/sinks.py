@@ -93,15 +93,36 @@ def read_latest_complete(spark: SparkSession, path: str) -> DataFrame:
     return all_batches.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str],
-                  order: list[str] | None = None) -> DataFrame:
-    """The current keyed table of an update-mode sink: per key, the row that wins.
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
 
-    By default the row of the newest micro-batch wins. With ``order`` the row that is
-    greatest in those columns wins, whatever batch wrote it, so a late row never
-    replaces a newer one.
-    """
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(folder)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    ids = [int(n.split("=", 1)[1]) for n in done if n.startswith(f"{BATCH_COLUMN}=")]
+    return max(ids) if ids else None
+
+
+def _upsert_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """The newest finished snapshot (if any) and the micro-batches after it, up to ``upto``."""
     rows = spark.read.parquet(path)
+    if upto is not None:
+        rows = rows.filter(F.col(BATCH_COLUMN) <= F.lit(upto))
+    snapshot = _latest_snapshot(spark, path)
+    if snapshot is None:
+        return rows
+    base = spark.read.parquet(f"{_snapshots(path)}/{BATCH_COLUMN}={snapshot}").withColumn(
+        BATCH_COLUMN, F.lit(snapshot))
+    return base.unionByName(rows.filter(F.col(BATCH_COLUMN) > F.lit(snapshot)))
+
+
+def _winners(rows: DataFrame, keys: list[str], order: list[str] | None) -> DataFrame:
     rank_by = [F.col(c).desc_nulls_last() for c in (order or [])] + [F.col(BATCH_COLUMN).desc()]
     w = Window.partitionBy(*keys).orderBy(*rank_by)
     return (
@@ -109,3 +130,33 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str],
         .filter(F.col("_rank") == 1)
         .drop("_rank", BATCH_COLUMN)
     )
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str],
+                  order: list[str] | None = None) -> DataFrame:
+    """The current keyed table of an update-mode sink: per key, the row that wins.
+
+    By default the row of the newest micro-batch wins. With ``order`` the row that is
+    greatest in those columns wins, whatever batch wrote it, so a late row never
+    replaces a newer one. When ``compact_upserted`` has written a snapshot, only the
+    newest snapshot and the micro-batches after it are read.
+    """
+    return _winners(_upsert_rows(spark, path), keys, order)
+
+
+def compact_upserted(spark: SparkSession, path: str, keys: list[str],
+                     order: list[str] | None = None) -> int | None:
+    """Write the current keyed table as a snapshot, so later reads skip older micro-batches.
+
+    The snapshot holds every micro-batch up to the newest one present when compaction
+    starts and goes to ``<path>_snapshots/_batch=<that batch id>``; it counts once its
+    ``_SUCCESS`` marker exists, so readers ignore an unfinished snapshot and compacting
+    while the stream runs is safe. Returns the batch id of the snapshot. No folder is
+    deleted.
+    """
+    newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    current = _winners(_upsert_rows(spark, path, upto=newest), keys, order)
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/{BATCH_COLUMN}={newest}")
+    return newest

@@ -74,3 +74,32 @@ def test_stream_buses_at_stop_is_stateless(spark, scratch_dir):
     got = sorted(r.ts_us for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     want = sorted(int(ROWS[i].split(",")[0]) for i in (1, 2, 4, 5, 7))
     assert got == want
+
+
+def test_compacted_upserts_read_the_same(spark, scratch_dir):
+    from avlkit.streaming.sinks import BATCH_COLUMN, compact_upserted, read_upserted
+
+    path = f"{scratch_dir}/positions"
+    # Made-up upsert batches: vehicle 1 moves twice, a late row for vehicle 2 arrives last.
+    batches = [
+        [(1, 100, 1.0), (2, 500, 2.0)],
+        [(1, 200, 1.5)],
+        [(3, 50, 3.0)],
+        [(2, 400, 9.9), (1, 300, 1.7)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "vehicle_id INT, ts_us BIGINT, x DOUBLE").write.parquet(
+            f"{path}/{BATCH_COLUMN}={i}")
+
+    def current():
+        return sorted(tuple(r) for r in read_upserted(spark, path, ["vehicle_id"], ["ts_us"]).collect())
+
+    want = [(1, 300, 1.7), (2, 500, 2.0), (3, 50, 3.0)]
+    assert current() == want
+    assert compact_upserted(spark, path, ["vehicle_id"], ["ts_us"]) == 3
+    assert current() == want
+    spark.createDataFrame([(3, 60, 3.5)], "vehicle_id INT, ts_us BIGINT, x DOUBLE").write.parquet(
+        f"{path}/{BATCH_COLUMN}=4")
+    assert current() == [(1, 300, 1.7), (2, 500, 2.0), (3, 60, 3.5)]
+    assert compact_upserted(spark, path, ["vehicle_id"], ["ts_us"]) == 4
+    assert current() == [(1, 300, 1.7), (2, 500, 2.0), (3, 60, 3.5)]
