@@ -21,23 +21,24 @@ from pyspark.sql import functions as F
 
 from avlkit.config import BASELINE_CUTOFF, SERVICE_ZONE
 from avlkit.functions.localtime import local_hour_of
-from avlkit.operators.journeys import RUN, journey_summary, run_line_directions, stop_dwell_times
+from avlkit.operators.journeys import RUN, run_stop_rows
 
 LEVELS = [("line_id", "direction", "stop_id"), ("line_id", "stop_id"), ("stop_id",), ()]
-TRIPLE = ["line_id", "direction", "stop_id"]
 HOUR_KEY = ["line_id", "direction", "start_hour"]
 
 
 def arrival_labels(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
-    """Per (run, stop): minutes from the run's first report to its arrival, with line, direction, start hour."""
-    starts = journey_summary(pings).select(*RUN, "start_us")
+    """Per (run, stop): minutes from the run's first report to its arrival, with line, direction, start hour.
+
+    All from one pass over the pings (``run_stop_rows``).
+    """
     return (
-        stop_dwell_times(pings)
-        .join(starts, RUN)
-        .join(run_line_directions(pings), RUN, "left")
-        .select(*RUN, "stop_id", "line_id", "direction",
-                local_hour_of("start_us", zone).alias("start_hour"),
-                ((F.col("arrive_us") - F.col("start_us")) / F.lit(60_000_000.0)).alias("actual_minutes"))
+        run_stop_rows(pings)
+        .filter(F.col("arrive_us").isNotNull())
+        .select(*RUN, "stop_id", F.col("run_dir_line").alias("line_id"),
+                F.col("run_direction").alias("direction"),
+                local_hour_of("run_start_us", zone).alias("start_hour"),
+                ((F.col("arrive_us") - F.col("run_start_us")) / F.lit(60_000_000.0)).alias("actual_minutes"))
     )
 
 

@@ -152,6 +152,42 @@ def stop_dwell_times(pings: DataFrame) -> DataFrame:
     )
 
 
+def run_stop_rows(pings: DataFrame) -> DataFrame:
+    """One row per (journey run, stop) from a single pass over the run's pings.
+
+    ``first_us`` is the earliest report of the group (any stop status, null stop being
+    a group of its own); ``arrive_us``/``leave_us``/``reports`` describe the at-stop
+    reports (null where there are none); ``run_start_us``, ``run_line`` and
+    ``run_direction`` are run-level values taken by a window over the run's rows, of
+    which there is one per stop: the run's earliest report, the line of its earliest
+    report with a known line, and line and direction of its earliest report with
+    both known (ties: smallest).
+    """
+    at = (F.col("at_stop") == 1) & F.col("stop_id").isNotNull()
+    known_line = F.col("line_id").isNotNull()
+    rows = (
+        _known_run(pings)
+        .groupBy(*RUN, "stop_id")
+        .agg(
+            F.min("ts_us").alias("first_us"),
+            F.min(F.when(at, F.col("ts_us"))).alias("arrive_us"),
+            F.max(F.when(at, F.col("ts_us"))).alias("leave_us"),
+            F.count_distinct(F.when(at, F.col("ts_us"))).alias("reports"),
+            F.min(F.when(known_line, F.struct("ts_us", "line_id"))).alias("_line"),
+            F.min(F.when(known_line & F.col("direction").isNotNull(),
+                         F.struct("ts_us", "line_id", "direction"))).alias("_line_dir"),
+        )
+    )
+    run = Window.partitionBy(*RUN)
+    return rows.select(
+        *RUN, "stop_id", "first_us", "arrive_us", "leave_us", "reports",
+        F.min("first_us").over(run).alias("run_start_us"),
+        F.min("_line").over(run)["line_id"].alias("run_line"),
+        F.min("_line_dir").over(run)["line_id"].alias("run_dir_line"),
+        F.min("_line_dir").over(run)["direction"].alias("run_direction"),
+    )
+
+
 def stop_headways(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """Gaps between successive arrivals of a line's journeys at a stop on a local date.
 
@@ -189,8 +225,16 @@ def bus_bunching(pings: DataFrame, threshold: float = 60.0, zone: str = SERVICE_
 
 
 def segment_travel_times(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
-    """Seconds from leaving one stop to arriving at the next, per line, stop pair and local hour."""
-    dwell = stop_dwell_times(pings).join(run_lines(pings), RUN)
+    """Seconds from leaving one stop to arriving at the next, per line, stop pair and local hour.
+
+    Dwell times and the run's line come from one pass (``run_stop_rows``); runs without
+    a known line are left out.
+    """
+    dwell = (
+        run_stop_rows(pings)
+        .filter(F.col("arrive_us").isNotNull() & F.col("run_line").isNotNull())
+        .select(*RUN, "stop_id", "arrive_us", "leave_us", F.col("run_line").alias("line_id"))
+    )
     w = Window.partitionBy(*RUN).orderBy("arrive_us", "stop_id")
     legs = (
         dwell.withColumns({"to_stop": F.lead("stop_id").over(w),
@@ -307,13 +351,26 @@ def congestion_episodes(pings: DataFrame) -> DataFrame:
 
 
 def delay_growth_per_line(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
-    """Delay gained from first to last report of runs, per line and local start hour."""
+    """Delay gained from first to last report of runs, per line and local start hour.
+
+    One aggregate per run gives its start, its first and last known delay (ties on
+    time: the larger delay) and its line (earliest report with a known line; ties:
+    smallest), so the pings are read once.
+    """
+    known = F.col("delay").isNotNull()
     runs = (
-        journey_summary(pings)
-        .filter(F.col("first_delay").isNotNull() & F.col("last_delay").isNotNull())
-        .join(run_lines(pings), RUN)
-        .select("line_id", local_hour_of("start_us", zone).alias("hour"),
-                (F.col("last_delay") - F.col("first_delay")).alias("gain"))
+        _known_run(pings)
+        .groupBy(*RUN)
+        .agg(
+            F.min("ts_us").alias("start_us"),
+            F.min(F.when(known, F.struct(F.col("ts_us"), (-F.col("delay")).alias("neg")))).alias("_first"),
+            F.max(F.when(known, F.struct(F.col("ts_us"), F.col("delay").alias("d")))).alias("_last"),
+            F.min(F.when(F.col("line_id").isNotNull(), F.struct("ts_us", "line_id"))).alias("_line"),
+        )
+        .filter(F.col("_first").isNotNull() & F.col("_line").isNotNull())
+        .select(F.col("_line.line_id").alias("line_id"),
+                local_hour_of("start_us", zone).alias("hour"),
+                (F.col("_last.d") + F.col("_first.neg")).alias("gain"))
     )
     return runs.groupBy("line_id", "hour").agg(
         F.count(F.lit(1)).alias("runs"),
