@@ -272,12 +272,17 @@ def journey_stop_sequence(pings: DataFrame) -> DataFrame:
 def line_route_order(pings: DataFrame, min_share: float = 0.25) -> DataFrame:
     """Canonical ordered stop list of each line and direction, inferred from its runs.
 
-    Each run's stop sequence gives every stop a relative position in [0, 1]. A stop
+    Stop sequences and each run's line and direction come from one pass over the pings
+    (``run_stop_rows``). Each run's stop sequence gives every stop a relative position in [0, 1]. A stop
     belongs to the route when it appears in at least ``min_share`` of the runs of the
     line and direction; the route orders these stops by their median relative
     position (ties by stop id). ``runs`` is the number of runs behind the answer.
     """
-    seqs = journey_stop_sequence(pings).join(run_line_directions(pings), RUN)
+    visits = run_stop_rows(pings).filter(F.col("arrive_us").isNotNull() & F.col("run_dir_line").isNotNull())
+    seqs = visits.groupBy(*RUN, F.col("run_dir_line").alias("line_id"), F.col("run_direction").alias("direction")).agg(
+        F.sort_array(F.collect_list(F.struct("arrive_us", "stop_id"))).alias("_s")
+    ).select(*RUN, "line_id", "direction",
+             F.transform("_s", lambda v: v["stop_id"]).alias("stops"), F.size("_s").alias("n_stops"))
     positions = seqs.select(
         "line_id", "direction", *RUN, F.posexplode("stops").alias("pos", "stop_id"), "n_stops"
     ).withColumn(
