@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlkit.config import SERVICE_ZONE
+from avlkit.functions.geo import EARTH_RADIUS_KM, haversine
 from avlkit.functions.localtime import ensure_local_time, in_local_window, local_hour_of
 from avlkit.operators.ordered import with_previous, with_running_count
 from avlkit.operators.stops import first_per_key
@@ -414,19 +415,21 @@ def segment_speed_by_hour(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFra
     the next stop of the same run (stops ordered by arrival); its distance is the
     haversine distance between those two positions and its time the gap between them.
     Legs without positions or with no elapsed time are left out. ``hour`` is the local
-    hour of leaving.
+    hour of leaving. Visits and the run's line come from one aggregate per (run, stop)
+    over the run's pings, so the pings are read once.
     """
-    from avlkit.functions.geo import EARTH_RADIUS_KM, haversine
-
-    at = (
+    positioned = ((F.col("at_stop") == 1) & F.col("stop_id").isNotNull()
+                  & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    point = F.struct("ts_us", "longitude", "latitude")
+    run = Window.partitionBy(*RUN)
+    visits = (
         _known_run(pings)
-        .filter((F.col("at_stop") == 1) & F.col("stop_id").isNotNull()
-                & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+        .groupBy(*RUN, "stop_id")
+        .agg(F.min(F.when(positioned, point)).alias("_in"), F.max(F.when(positioned, point)).alias("_out"),
+             F.min(F.when(F.col("line_id").isNotNull(), F.struct("ts_us", "line_id"))).alias("_line"))
+        .withColumn("line_id", F.min("_line").over(run)["line_id"])
+        .filter(F.col("_in").isNotNull() & F.col("line_id").isNotNull())
     )
-    visits = at.groupBy(*RUN, "stop_id").agg(
-        F.min(F.struct("ts_us", "longitude", "latitude")).alias("_in"),
-        F.max(F.struct("ts_us", "longitude", "latitude")).alias("_out"),
-    ).join(run_lines(pings), RUN)
     w = Window.partitionBy(*RUN).orderBy(F.col("_in.ts_us"), "stop_id")
     legs = visits.select(
         "line_id", F.col("stop_id").alias("from_stop"), F.lead("stop_id").over(w).alias("to_stop"),
