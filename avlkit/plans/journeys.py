@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from avlkit.operators import journeys
+from avlkit.config import fresh_subdir
+from avlkit.operators import eta, journeys
 from avlkit.plans.common import PINGS_LOCAL_SQL, R, pings, sql_date
 
 
@@ -186,9 +187,6 @@ WHERE first_delay IS NOT NULL AND last_delay IS NOT NULL GROUP BY ALL"""
 
 def eta_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the stop ETA model on runs before the cutoff, save it, and predict the later runs."""
-    from avlkit.config import fresh_subdir
-    from avlkit.operators import eta
-
     path = model_path or fresh_subdir(spark, "eta-model")
     return eta.eta_model(pings(spark, tables_dir), path, R.cutoff)
 
