@@ -463,3 +463,34 @@ def headway_regularity(pings: DataFrame, min_headways: int = 3, zone: str = SERV
         .filter(F.col("headways") >= min_headways)
         .withColumn("cv", F.when(F.col("mean_s") > 0, F.col("sd_s") / F.col("mean_s")))
     )
+
+
+def delay_change_by_segment(pings: DataFrame) -> DataFrame:
+    """Where lateness is gained: change of reported delay between consecutive stop visits.
+
+    Per run and stop, the delay of the last at-stop report with a known delay (on
+    leaving) and of the first (on arriving); stops of a run are ordered by that
+    arrival. A leg's change is the arrival delay at the next stop minus the leaving
+    delay at this one. One row per (line, from_stop, to_stop): legs, mean_change and
+    max_change in seconds. The run's line is that of its earliest report with a known
+    line; one aggregate per (run, stop) gives everything, so the pings are read once.
+    """
+    timed = (F.col("at_stop") == 1) & F.col("stop_id").isNotNull() & F.col("delay").isNotNull()
+    run = Window.partitionBy(*RUN)
+    visits = (
+        _known_run(pings)
+        .groupBy(*RUN, "stop_id")
+        .agg(F.min(F.when(timed, F.struct(F.col("ts_us"), (-F.col("delay")).alias("neg")))).alias("_in"),
+             F.max(F.when(timed, F.struct(F.col("ts_us"), F.col("delay").alias("d")))).alias("_out"),
+             F.min(F.when(F.col("line_id").isNotNull(), F.struct("ts_us", "line_id"))).alias("_line"))
+        .withColumn("line_id", F.min("_line").over(run)["line_id"])
+        .filter(F.col("_in").isNotNull() & F.col("line_id").isNotNull())
+    )
+    w = Window.partitionBy(*RUN).orderBy(F.col("_in.ts_us"), "stop_id")
+    legs = visits.select(
+        "line_id", F.col("stop_id").alias("from_stop"), F.lead("stop_id").over(w).alias("to_stop"),
+        F.col("_out.d").alias("_leave_delay"), (-F.lead("_in").over(w)["neg"]).alias("_arrive_delay"),
+    ).filter(F.col("to_stop").isNotNull())
+    change = F.col("_arrive_delay") - F.col("_leave_delay")
+    return legs.groupBy("line_id", "from_stop", "to_stop").agg(
+        F.count(F.lit(1)).alias("legs"), F.avg(change).alias("mean_change"), F.max(change).alias("max_change"))

@@ -235,3 +235,21 @@ HEADWAY_REGULARITY_SQL = f"""WITH {_HEADWAYS_SQL}
 SELECT line_id, stop_id, count(*) AS headways, avg(headway_s) AS mean_s, stddev_pop(headway_s) AS sd_s,
   CASE WHEN avg(headway_s) > 0 THEN stddev_pop(headway_s) / avg(headway_s) END AS cv
 FROM h GROUP BY line_id, stop_id HAVING count(*) >= 3"""
+
+
+def delay_change_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.delay_change_by_segment(pings(spark, tables_dir))
+
+
+DELAY_CHANGE_BY_SEGMENT_SQL = f"""WITH {_RUN_LINE_SQL},
+v AS (SELECT vehicle_journey_id, time_frame, stop_id,
+        min({{'t': ts_us, 'n': -delay}}) AS vin, max({{'t': ts_us, 'd': delay}}) AS vout
+      FROM pings WHERE at_stop = 1 AND stop_id IS NOT NULL AND delay IS NOT NULL
+        AND vehicle_journey_id IS NOT NULL AND time_frame IS NOT NULL GROUP BY ALL),
+legs AS (SELECT rl.line_id, v.stop_id AS from_stop, lead(v.stop_id) OVER w AS to_stop,
+    vout.d AS leave_delay, -(lead(vin) OVER w).n AS arrive_delay
+  FROM v JOIN rl USING (vehicle_journey_id, time_frame)
+  WINDOW w AS (PARTITION BY vehicle_journey_id, time_frame ORDER BY vin.t, v.stop_id))
+SELECT line_id, from_stop, to_stop, count(*) AS legs, avg(arrive_delay - leave_delay) AS mean_change,
+  max(arrive_delay - leave_delay) AS max_change
+FROM legs WHERE to_stop IS NOT NULL GROUP BY ALL"""
