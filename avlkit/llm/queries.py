@@ -6,10 +6,12 @@ id and stand for long texts by their SHA-256, so they stay small beside their in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import language_id, line_dedup, near_dedup
+from avlkit.llm import byte_bpe, decontamination, language_id, line_dedup, near_dedup
 from avlkit.tables import table_path
 
 
@@ -62,3 +64,24 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by 80 % overlap of four-word shingles."""
     found = near_dedup.near_duplicates(_documents(spark, folder), shingle_words=4)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and its edit distance."""
+    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontamination.find_leaks(_documents(spark, folder), benchmark).drop("row_key")
+
+
+def _ranks_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to."""
+    ids = byte_bpe.encode_texts(_documents(spark, folder).select("doc_id", "text"), _ranks_path()).select("doc_id", "ids")
+    return byte_bpe.decode_ids(ids, _ranks_path()).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
