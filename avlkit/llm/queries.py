@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import byte_bpe, decontamination, language_id, line_dedup, near_dedup
+from avlkit.llm import byte_bpe, decontamination, language_id, line_dedup, near_dedup, quality_rules, token_counts
 from avlkit.tables import table_path
 
 
@@ -85,3 +85,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the line rules measure on every document, and whether it is kept."""
+    return quality_rules.apply_quality_rules(_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_percent"
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds 512 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_documents(spark, folder).select("doc_id", "text"), path)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

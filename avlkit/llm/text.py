@@ -108,14 +108,20 @@ def find_words(block: Block) -> Words:
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """64-bit hashes of the words' bytes, the same in every block, task and run."""
+    return range_hashes(_BYTE_VALUES[data], words.starts, words.ends)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of a sequence; equal ranges have equal hashes, wherever they are."""
     global _powers
-    if len(_powers) <= len(data):
-        steps = np.full(max(len(data), BLOCK_BYTES) + 1, _BASE, np.uint64)
+    size = len(values)
+    if len(_powers) <= size:
+        steps = np.full(max(size, BLOCK_BYTES) + 1, _BASE, np.uint64)
         steps[0] = 1
         _powers = np.multiply.accumulate(steps)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[: len(data)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * _powers[len(data) - words.starts] * _inverse_power(len(data)))
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(values * _powers[:size], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers[size - starts] * _inverse_power(size))
 
 
 def _inverse_power(n: int) -> np.uint64:
