@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import byte_bpe, decontamination, language_id, line_dedup, near_dedup, quality_rules, token_counts
+from avlkit.llm import byte_bpe, decontamination, language_id, language_model, line_dedup, near_dedup, quality_rules, token_counts
 from avlkit.tables import table_path
 
 
@@ -100,3 +100,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.count_tokens(_documents(spark, folder).select("doc_id", "text"), path)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model of four fifths of them; the rest is held out."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.statistics["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
+    )
