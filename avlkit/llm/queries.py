@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import byte_bpe, decontamination, language_id, language_model, line_dedup, near_dedup, quality_rules, token_counts
+from avlkit.llm import byte_bpe, decontamination, html_text, language_id, language_model, line_dedup, near_dedup, quality_rules, token_counts
 from avlkit.tables import table_path
 
 
@@ -111,3 +111,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.statistics["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return html_text.extract_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
