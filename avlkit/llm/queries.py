@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import byte_bpe, decontamination, html_text, language_id, language_model, line_dedup, near_dedup, quality_rules, token_counts
+from avlkit.llm import byte_bpe, decontamination, html_text, language_id, language_model, line_dedup, near_dedup, passage_dedup, quality_rules, token_counts
 from avlkit.tables import table_path
 
 
@@ -117,3 +117,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(table_path(folder, "pages"))
     return html_text.extract_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words that occur anywhere else, as a digest."""
+    cleaned = passage_dedup.drop_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
