@@ -6,7 +6,7 @@
    an equal band share a bucket. Every member is paired with one centre of the bucket, not
    with all members. Two to four bands taken together give finer buckets with other
    centres, so that in a large group of loosely alike texts each also meets its nearest.
-3. A bit of each minimum gives a first estimate of the overlap; pairs far below the
+3. A byte of each minimum gives a first estimate of the overlap; pairs far below the
    threshold go. The others are confirmed on the full sets: first the most promising pair
    of each node, then every pair whose nodes are not yet in one component.
 4. Components of the confirmed links, by alternating star steps.
@@ -31,9 +31,9 @@ from avlkit.llm.text import LOWER, Block, blocks, find_words, mix, row_key, word
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5  # a pair at 80 % overlap shares no band once in 300,000 times
-# With one bit of each minimum, the estimate's standard error is 5 points at 80 %.
-MIN_ESTIMATE = 0.55
-MORE_TURNS = 5
+# With one byte of each minimum, the standard error of an estimate is 3.2 points at 80 %.
+MIN_ESTIMATE = 0.68
+MORE_TURNS = 4
 
 _seeds = np.random.default_rng(5)
 _FACTORS = _seeds.integers(0, 2**31, (BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -82,7 +82,7 @@ def _signatures(size: int):
                     least = minima(shingles)
                     rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64)
                     bands.append(_band_hashes(rows, order).view(np.int64))
-                    sketches.append(np.packbits(mix(least.astype(np.uint64)).astype(np.uint8) & 1).tobytes())
+                    sketches.append(mix(least.astype(np.uint64)).astype(np.uint8).tobytes())
                 ids = batch.slice(block.first_row, block.rows)
                 yield pa.record_batch(
                     [ids.column("doc_id"), ids.column("row_key"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
@@ -101,18 +101,19 @@ def _band_hashes(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _centre_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with its centre.
+    """Pairs (a, b) of each bucket's members (node, root, bucket) with its centre, if their roots differ.
 
     The centre is the member that is least after an exclusive or with the bucket's key:
     another one in each bucket, found by a plain minimum.
     """
+    order = F.col("node").bitwiseXOR(F.col("bucket"))
     centres = (
         members.groupBy("bucket")
-        .agg(F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("least"), F.count("*").alias("size"))
+        .agg(F.min(order).alias("least"), F.min_by("root", order).alias("centre_root"), F.count("*").alias("size"))
         .where("size > 1")
-        .select("bucket", F.col("least").bitwiseXOR(F.col("bucket")).alias("centre"))
+        .select("bucket", F.col("least").bitwiseXOR(F.col("bucket")).alias("centre"), "centre_root")
     )
-    pairs = members.join(centres, "bucket").where("node != centre")
+    pairs = members.join(centres, "bucket").where("root != centre_root")
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -121,18 +122,18 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for name in ("sketch_a", "sketch_b"))
-        equal = 1 - np.bitwise_count(a ^ b).sum(1) / (8 * a.shape[1])
-        rows = pa.record_batch([batch.column("a"), batch.column("b"), pa.array(2 * equal - 1)], names=["a", "b", "estimate"])
-        yield rows.filter(pa.array(2 * equal - 1 >= MIN_ESTIMATE))
+        estimate = ((a == b).mean(1) * 256 - 1) / 255  # one byte in 256 is equal by chance
+        rows = pa.record_batch([batch.column("a"), batch.column("b"), pa.array(estimate)], names=["a", "b", "estimate"])
+        yield rows.filter(pa.array(estimate >= MIN_ESTIMATE))
 
 
 def _coarse(nodes: DataFrame) -> DataFrame:
-    """The nodes' buckets of one band each: (node, bucket)."""
-    return nodes.select("node", F.explode("bands").alias("bucket"))
+    """The nodes' buckets of one band each: (node, root, bucket)."""
+    return nodes.select("node", "root", F.explode("bands").alias("bucket"))
 
 
 def _finer(nodes: DataFrame, turns: range) -> DataFrame:
-    """Buckets of nodes that share two, three or four bands, chosen anew in each turn: (node, bucket)."""
+    """Buckets of nodes that share two, three or four bands, chosen anew in each turn: (node, root, bucket)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,11 +143,10 @@ def _finer(nodes: DataFrame, turns: range) -> DataFrame:
                 total = mix(bands[:, order])
                 for k in range(1, 4):
                     total = mix(total + bands[:, np.roll(order, k)])
-                    yield pa.record_batch(
-                        {"node": np.repeat(batch.column("node").to_numpy(), BANDS), "bucket": total.view(np.int64).ravel()}
-                    )
+                    ids = {name: np.repeat(batch.column(name).to_numpy(), BANDS) for name in ("node", "root")}
+                    yield pa.record_batch(ids | {"bucket": total.view(np.int64).ravel()})
 
-    return nodes.select("node", "bands").mapInArrow(deal, "node long, bucket long")
+    return nodes.select("node", "root", "bands").mapInArrow(deal, "node long, root long, bucket long")
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -162,9 +162,9 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return found.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
 
 
-def _in_mixed_buckets(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that share a band with a node of another component."""
-    members = _coarse(nodes).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = _coarse(nodes)
     mixed = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
     return nodes.join(members.join(mixed, "bucket", "left_semi").select("node").distinct(), "node", "left_semi")
 
@@ -208,7 +208,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "row_key")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
-    nodes = stored(nodes, "nodes")
+    nodes = stored(nodes.withColumn("root", F.col("node")), "nodes")
     near = stored(_centre_pairs(_coarse(nodes)), "near")
     met = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
     active = stored(nodes.join(met, "node", "left_semi"), "active")
@@ -221,8 +221,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     best = ends.groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     links = stored(_links(best, texts, shingle_words, min_percent), "links")
     roots = stored(connected_components(links), "roots")
-    more = _centre_pairs(_finer(_in_mixed_buckets(active, roots), range(1, 1 + MORE_TURNS)))
-    rest = _apart(pairs, roots).join(best, ["a", "b"], "left_anti").unionByName(_estimated(_apart(more, roots), active).select("a", "b"))
+    parted = active.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = _estimated(_centre_pairs(_finer(_in_mixed_buckets(parted), range(1, 1 + MORE_TURNS))), active)
+    rest = _apart(pairs, roots).join(best, ["a", "b"], "left_anti").unionByName(more.select("a", "b"))
     more = stored(_links(rest.distinct(), texts, shingle_words, min_percent), "links")
     # Links between components: the roots stand for all that was linked before.
     roots = connected_components(roots.toDF("u", "v").unionByName(more))
