@@ -28,7 +28,7 @@ from avlkit.llm.text import Block, blocks, mix, range_hashes
 
 CHUNK = 256
 # A worker forgets its compiled states and counts beyond these numbers, and starts anew.
-MAX_STATES, MAX_COUNTS = 1_000_000, 1_500_000
+MAX_STATES, MAX_COUNTS = 300_000, 500_000
 
 # Classes of characters. The contractions 's 't 'm 'd 're 've 'll are pre-tokens.
 _LETTER, _NUMBER, _OTHER, _SPACE, _WHITE, _QUOTE, _STMD, _R, _V, _L, _E, _END = range(12)
