@@ -21,16 +21,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from the session setting ``spark.checkpoint.dir``; the library never
-    invents a machine-local folder, because on a cluster every executor must see it.
+    It is the session setting ``spark.checkpoint.dir``, or else the folder given to
+    ``setCheckpointDir``. Without either, a local session, which has one machine only,
+    works below its warehouse folder; on a cluster that is an error, because a folder of
+    one machine would lose what other machines need.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        # The warehouse folder is where the cluster keeps managed tables, so it is
-        # shared by definition; a work folder below it is the fallback.
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_avlkit_work"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -85,8 +85,9 @@ def fit_stop_eta(labels: DataFrame, stops_path: str, hours_path: str, shrink: fl
         .groupBy(*HOUR_KEY)
         .agg(F.sum("actual_minutes").alias("_a"), F.sum("base").alias("_b"), F.count(F.lit(1)).alias("_n"))
         .select(*HOUR_KEY,
-                ((F.col("_a") / F.col("_b") * F.col("_n") + F.lit(shrink)) / (F.col("_n") + F.lit(shrink)))
-                .alias("factor"))
+                # Runs seen only where they start have no minutes to compare.
+                ((F.when(F.col("_b") > 0, F.col("_a") / F.col("_b")).otherwise(1.0) * F.col("_n") + F.lit(shrink))
+                 / (F.col("_n") + F.lit(shrink))).alias("factor"))
     )
     hours.write.mode("overwrite").parquet(hours_path)
 

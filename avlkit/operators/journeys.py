@@ -385,19 +385,18 @@ def delay_growth_per_line(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFra
     )
 
 
-def stop_dwell_outliers(pings: DataFrame, z: float = 3.0, min_runs: int = 5) -> DataFrame:
+def stop_dwell_outliers(pings: DataFrame, z: float = 3.0) -> DataFrame:
     """Runs that stood at a stop much longer than runs usually do there.
 
     Per stop: mean and population standard deviation of ``dwell_s`` over its runs
-    (stops with fewer than ``min_runs`` runs or no spread are left out). One row per
+    (stops without any spread have no outliers). One row per
     (run, stop) whose dwell is more than ``z`` deviations above the stop's mean.
     """
     dwell = stop_dwell_times(pings)
     stats = (
         dwell.groupBy("stop_id")
-        .agg(F.avg("dwell_s").alias("mean_s"), F.stddev_pop("dwell_s").alias("sd_s"),
-             F.count(F.lit(1)).alias("runs"))
-        .filter((F.col("runs") >= min_runs) & (F.col("sd_s") > 0))
+        .agg(F.avg("dwell_s").alias("mean_s"), F.stddev_pop("dwell_s").alias("sd_s"))
+        .filter(F.col("sd_s") > 0)
     )
     score = (F.col("dwell_s") - F.col("mean_s")) / F.col("sd_s")
     return (
@@ -447,12 +446,12 @@ def segment_speed_by_hour(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFra
     )
 
 
-def headway_regularity(pings: DataFrame, min_headways: int = 3, zone: str = SERVICE_ZONE) -> DataFrame:
+def headway_regularity(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     """How regular a line's service is at each stop: spread of headways against their mean.
 
     Per (line, stop) over all dates: headways (from ``stop_headways``), their mean and
-    population standard deviation in seconds, and ``cv`` = deviation / mean; pairs with
-    fewer than ``min_headways`` headways are left out. A high ``cv`` means irregular
+    population standard deviation in seconds, and ``cv`` = deviation / mean; ``headways``
+    tells how many there are behind it. A high ``cv`` means irregular
     service (bunching followed by long gaps).
     """
     return (
@@ -460,7 +459,6 @@ def headway_regularity(pings: DataFrame, min_headways: int = 3, zone: str = SERV
         .groupBy("line_id", "stop_id")
         .agg(F.count(F.lit(1)).alias("headways"), F.avg("headway_s").alias("mean_s"),
              F.stddev_pop("headway_s").alias("sd_s"))
-        .filter(F.col("headways") >= min_headways)
         .withColumn("cv", F.when(F.col("mean_s") > 0, F.col("sd_s") / F.col("mean_s")))
     )
 

@@ -50,26 +50,29 @@ def stop_reachability(pings: DataFrame, origin: int, k: int = 2) -> DataFrame:
     return reached
 
 
-def stop_network_components(pings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def stop_network_components(pings: DataFrame) -> DataFrame:
     """Connected groups of stops, two stops being linked when some line serves both.
 
     Label propagation over the incidence: a line takes the smallest label of its stops,
-    a stop the smallest label of its lines, until no label changes. Each stop's
+    a stop the smallest label of its lines, and then the label that its label has by now,
+    which makes the rounds few on long chains too. It ends when no label changes. Each stop's
     component is the smallest stop id in it; ``size`` counts its stops.
     """
     inc = _cut(line_stop_pairs(pings))
     labels = _cut(inc.select("stop_id").distinct().withColumn("component", F.col("stop_id")))
-    for _ in range(max_rounds):
+    while True:
         line_labels = (
             inc.join(labels, "stop_id").groupBy("line_id").agg(F.min("component").alias("lc"))
         )
         proposed = (
             inc.join(line_labels, "line_id").groupBy("stop_id").agg(F.min("lc").alias("nc"))
         )
+        lower = labels.join(proposed, "stop_id").select(
+            "stop_id", F.col("component").alias("_old"), F.least("component", "nc").alias("_new"))
+        further = lower.select(F.col("stop_id").alias("_new"), F.col("_new").alias("_next"))
         updated = _cut(
-            labels.join(proposed, "stop_id", "left")
-            .select("stop_id", F.least("component", F.coalesce("nc", "component")).alias("component"),
-                    (F.coalesce("nc", "component") < F.col("component")).alias("_changed"))
+            lower.join(further, "_new")
+            .select("stop_id", F.col("_next").alias("component"), (F.col("_next") < F.col("_old")).alias("_changed"))
         )
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from avlkit.config import shared_dir
+from avlkit.config import fresh_subdir, shared_dir
 from avlkit.sources import feed, load
 from avlkit.plans.common import R, table
 
@@ -83,7 +83,9 @@ SELECT file_path, line_no, piece, {", ".join(n for n, _, _ in _TYPED)},
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.quarantine_bad_records(_feed(spark, tables_dir))
+    """Stores the feed's good pings and its quarantine; returns the stored quarantine."""
+    _, quarantine = feed.store_good_and_bad(_feed(spark, tables_dir), fresh_subdir(spark, "feed-records"))
+    return quarantine
 
 
 QUARANTINE_BAD_RECORDS_SQL = f"""WITH {_PARSED_SQL}

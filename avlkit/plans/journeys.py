@@ -192,12 +192,12 @@ def eta_model(spark: SparkSession, tables_dir: str, model_path: str | None = Non
 
 
 def stop_dwell_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return journeys.stop_dwell_outliers(pings(spark, tables_dir), 3.0, 5)
+    return journeys.stop_dwell_outliers(pings(spark, tables_dir), 3.0)
 
 
 STOP_DWELL_OUTLIERS_SQL = f"""WITH {_DWELL_SQL},
 s AS (SELECT stop_id, avg(dwell_s) AS mean_s, stddev_pop(dwell_s) AS sd_s, count(*) AS runs FROM dw
-      GROUP BY stop_id HAVING count(*) >= 5 AND stddev_pop(dwell_s) > 0)
+      GROUP BY stop_id HAVING stddev_pop(dwell_s) > 0)
 SELECT vehicle_journey_id, time_frame, stop_id, arrive_us, dwell_s, mean_s, sd_s,
   (dwell_s - mean_s) / sd_s AS score
 FROM dw JOIN s USING (stop_id) WHERE (dwell_s - mean_s) / sd_s > 3.0"""
@@ -228,13 +228,13 @@ FROM k WHERE s > 0 GROUP BY ALL"""
 
 
 def headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return journeys.headway_regularity(pings(spark, tables_dir), 3, R.zone)
+    return journeys.headway_regularity(pings(spark, tables_dir), R.zone)
 
 
 HEADWAY_REGULARITY_SQL = f"""WITH {_HEADWAYS_SQL}
 SELECT line_id, stop_id, count(*) AS headways, avg(headway_s) AS mean_s, stddev_pop(headway_s) AS sd_s,
   CASE WHEN avg(headway_s) > 0 THEN stddev_pop(headway_s) / avg(headway_s) END AS cv
-FROM h GROUP BY line_id, stop_id HAVING count(*) >= 3"""
+FROM h GROUP BY line_id, stop_id"""
 
 
 def delay_change_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

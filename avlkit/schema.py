@@ -80,7 +80,19 @@ STOP_REQUESTS_SCHEMA = T.StructType([
     T.StructField("stop_id", T.IntegerType()),
 ])
 
+TIMETABLE_SCHEMA = T.StructType([
+    T.StructField("stop_time_id", T.LongType()),
+    T.StructField("service_date", T.DateType()),
+    T.StructField("vehicle_journey_id", T.LongType()),
+    T.StructField("line_id", T.StringType()),
+    T.StructField("direction", T.IntegerType()),
+    T.StructField("stop_seq", T.IntegerType()),
+    T.StructField("stop_id", T.IntegerType()),
+    T.StructField("scheduled_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
+    "timetable": TIMETABLE_SCHEMA,
     "pings": PING_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
     "viewport_requests": VIEWPORT_REQUESTS_SCHEMA,

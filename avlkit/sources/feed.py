@@ -34,39 +34,45 @@ def is_feed_file(file_path: Column | str) -> Column:
     return F.element_at(F.split(p, "/"), -1).contains(".csv")
 
 
+def _feed_text(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all feed files at any depth, without byte-order marks and carriage returns."""
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", FEED_FILE_GLOB)
+        .option("lineSep", "\n").text(root)
+    )
+    bare = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), "\r$", "")
+    return lines.select(bare.alias("value"), F.col("_metadata").alias("_file"))
+
+
 def read_ping_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed pings from every feed file under ``root``, at any folder depth.
 
-    The schema is fixed, never inferred. A field that does not parse as its type
-    becomes null and the whole line is kept in ``corrupt_record``; so are lines with
-    missing or extra fields. Quoting is off, so every comma separates fields. Spark's
-    reader drops a leading byte-order mark, a trailing carriage return and blank lines.
+    One row per line that is not empty, of any width; lines of white space are corrupt
+    rows. The schema is fixed, never inferred, and every comma separates fields. A field
+    that does not parse as its type becomes null and the whole line is kept in
+    ``corrupt_record``; so are lines with missing or extra fields.
     """
-    schema = ping_schema_with((CORRUPT_COLUMN, T.StringType()))
-    return (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", FEED_FILE_GLOB)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("quote", "\u0000")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(root)
-    )
+    parsed = parse_records(_feed_text(spark, root).filter("value != ''").select(F.col("value").alias("record")))
+    return parsed.select(*PING_COLUMNS, F.when(F.col("corrupt"), F.col("record")).alias(CORRUPT_COLUMN))
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw text lines of every feed file under ``root``, with the file's path.
+    """Raw text lines of every feed file under ``root``: file_path, line_no, modified_at, value.
 
-    ``line_no`` is not recoverable from a distributed text scan, so this reader gives
-    ``file_path`` and ``value``; the record pipeline accepts a null ``line_no``.
+    A large file is read in blocks by many tasks. Lines are numbered within their block,
+    and then moved up by the number of lines in the blocks before it.
     """
+    lines = _feed_text(spark, root).select(
+        F.col("_file.file_path").alias("file_path"), F.col("_file.file_modification_time").alias("modified_at"),
+        F.col("_file.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_order"), "value",
+    )
+    in_block = Window.partitionBy("file_path", "_block").orderBy("_order")
+    sizes = lines.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("file_path", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
     return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", FEED_FILE_GLOB)
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("file_path"),
-                F.lit(None).cast("int").alias("line_no"), "value")
+        lines.withColumn("_at", F.row_number().over(in_block)).join(sizes, ["file_path", "_block"])
+        .select("file_path", (F.col("_at") + F.col("_before")).cast("int").alias("line_no"), "modified_at", "value")
     )
 
 
@@ -162,6 +168,21 @@ def quarantine_bad_records(feed_lines: DataFrame) -> DataFrame:
     return quarantine.drop("ts_us")
 
 
+def store_good_and_bad(feed_lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Writes every record of the feed once and returns the two stored tables, (good pings, quarantine).
+
+    The records are parsed once and written in one job, into ``path``/bad=false and
+    ``path``/bad=true, so the two tables cannot disagree.
+    """
+    records = parse_records(clean_feed_records(feed_lines)).withColumn("reason", quarantine_reason())
+    records = records.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    records.withColumn("bad", F.col("reason").isNotNull()).write.partitionBy("bad").parquet(path)
+    keys = ["file_path", "line_no", "piece"]
+    schema = T.StructType([*records.schema.fields, T.StructField("bad", T.BooleanType())])
+    stored = feed_lines.sparkSession.read.schema(schema).parquet(path)
+    return stored.filter(~F.col("bad")).select(*keys, *PING_COLUMNS), stored.filter("bad").select(*keys, "record", "reason")
+
+
 def good_feed_pings(feed_lines: DataFrame) -> DataFrame:
     """The typed pings of every good record of the feed, repeats included."""
     good, _ = split_good_and_quarantine(parse_records(clean_feed_records(feed_lines)))

@@ -12,23 +12,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avlkit.config import SERVICE_ZONE
+from avlkit.config import SERVICE_ZONE, fresh_subdir
 from avlkit.functions.localtime import add_local_time, local_date_of
 from avlkit.schema import LOCAL_TIME_COLUMNS, PING_COLUMNS
 from avlkit.sources.feed import clean_feed_records, parse_records, quarantine_reason
 
 
-def _write_by_date(df: DataFrame, path: str) -> None:
-    """Dynamic partition overwrite by local date.
+def _write_by(key: str, df: DataFrame, path: str) -> None:
+    """Dynamic partition overwrite by local date or source file.
 
-    No shuffle: each task sorts its rows by date and writes one file per date it
+    No shuffle: each task sorts its rows by the key and writes one file per value it
     holds, so a busy date is spread over many tasks instead of one.
     """
     (
-        df.sortWithinPartitions("local_date")
+        df.sortWithinPartitions(key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("local_date")
+        .partitionBy(key)
         .parquet(path)
     )
 
@@ -39,8 +39,8 @@ def load_feed(feed_lines: DataFrame, pings_path: str, quarantine_path: str,
 
     The ping table holds every good record with the fifteen ping columns and
     ``local_ts``, ``local_date``, ``local_hour``. The quarantine holds every bad record
-    with its cleaned text and reason, filed under the local date of its timestamp (null
-    when it has none). Returned: one row per local date with written pings and
+    with its cleaned text and reason, filed under its source file, so a load replaces only
+    what earlier loads of the same files put there. Returned: one row per local date with written pings and
     quarantined records; quarantined records without a timestamp form one row with a
     null date and 0 pings.
     """
@@ -51,22 +51,19 @@ def load_feed(feed_lines: DataFrame, pings_path: str, quarantine_path: str,
     )
     try:
         good = add_local_time(parsed.filter(F.col("reason").isNull()).select(*PING_COLUMNS), zone)
-        _write_by_date(good.select(*PING_COLUMNS, *LOCAL_TIME_COLUMNS), pings_path)
+        _write_by("local_date", good.select(*PING_COLUMNS, *LOCAL_TIME_COLUMNS), pings_path)
         bad = parsed.filter(F.col("reason").isNotNull()).select(
             "file_path", "line_no", "piece", "record", "reason", "ts_us",
-            local_date_of("ts_us", zone).alias("local_date"),
+            local_date_of("ts_us", zone).alias("local_date"), F.col("file_path").alias("source_file"),
         )
-        _write_by_date(bad, quarantine_path)
+        _write_by("source_file", bad, quarantine_path)
         counts = (
             parsed.groupBy(local_date_of("ts_us", zone).alias("local_date"))
             .agg(F.count_if(F.col("reason").isNull()).alias("pings"),
                  F.count_if(F.col("reason").isNotNull()).alias("corrupt"))
-            .collect()
         )
+        counts_path = fresh_subdir(feed_lines.sparkSession, "load-counts")
+        counts.write.parquet(counts_path)
     finally:
         parsed.unpersist()
-    spark = feed_lines.sparkSession
-    return spark.createDataFrame(
-        [(r.local_date, r.pings, r.corrupt) for r in counts],
-        "local_date DATE, pings BIGINT, corrupt BIGINT",
-    )
+    return feed_lines.sparkSession.read.schema(counts.schema).parquet(counts_path)

@@ -20,7 +20,7 @@ from avlkit.schema import PING_SCHEMA
 from avlkit.sources.feed import FEED_FILE_GLOB
 from avlkit.streaming.queries import feed_stream_records, ingest_good_pings
 
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "1000000d"
 
 
 def read_ping_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,

@@ -13,7 +13,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("pings", "feed_lines", "viewport_requests", "travel_requests", "stop_requests")
+TABLES = ("pings", "feed_lines", "viewport_requests", "travel_requests", "stop_requests", "timetable")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -103,7 +103,7 @@ def test_read_ping_files_matches_record_parser(spark, sf_mid, scratch_dir):
     assert clean.exceptAll(expected).count() == 0
     assert expected.exceptAll(clean).count() == 0
     n_nonblank = sum(1 for v in lines_pdf[lines_pdf.file_path.str.contains(r"\.csv")]["value"]
-                     if v.replace("﻿", "").strip())
+                     if v.removeprefix("\ufeff").removesuffix("\r"))
     assert typed.count() == n_nonblank
 
 
@@ -131,3 +131,27 @@ def test_load_replaces_only_loaded_dates(spark, sf_mid, scratch_dir):
                 .groupBy("local_date").count().collect()}
     for d in reloaded:
         assert after[d] == expected[d]
+
+
+def test_files_on_disk_keep_every_line(spark, scratch_dir):
+    # Made-up files: an early report after a late one, white space, and a very wide line.
+    folder = os.path.join(scratch_dir, "gw")
+    os.makedirs(folder)
+    later = GOOD.replace("1358237100000000", "1358237200000000")
+    with open(f"{folder}/avl.csv", "w", encoding="utf-8") as out:
+        out.write("﻿" + later + "\r\n" + GOOD + "\n   \n\n" + "," * 21_000 + "\n")
+    rows = feed.read_ping_files(spark, scratch_dir).collect()
+    assert len(rows) == 4 and sorted(len(r.corrupt_record or "") for r in rows) == [0, 0, 3, 21_000]
+    lines = feed.read_feed_lines(spark, scratch_dir)
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
+    assert [(r.line_no, r.behind_us) for r in feed.late_feed_records(lines).collect()] == [(2, 100_000_000)]
+    assert feed.feed_file_audit(lines).first()["good"] == 2
+
+
+def test_loads_keep_bad_records_of_other_files(spark, scratch_dir):
+    # Made-up deliveries with one undated record each.
+    paths = f"{scratch_dir}/pings", f"{scratch_dir}/quarantine"
+    for name in ("gw/a.csv", "gw/b.csv", "gw/b.csv"):
+        rows = spark.createDataFrame([(name, 1, "no,time"), (name, 2, GOOD)], "file_path STRING, line_no INT, value STRING")
+        load.load_feed(rows, *paths)
+    assert sorted(r.file_path for r in spark.read.parquet(paths[1]).collect()) == ["gw/a.csv", "gw/b.csv"]

@@ -63,3 +63,10 @@ def test_components_match_union_find(pings_mid):
     want = {s: (min(g), len(g)) for g in groups.values() for s in g}
     got = {r.stop_id: (r.component, r.size) for r in network.stop_network_components(pings_mid).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    # Made-up lines that each link two neighbouring stops.
+    rows = [(f"L{i}", stop, 1) for i in range(150) for stop in (i, i + 1)]
+    found = network.stop_network_components(spark.createDataFrame(rows, "line_id STRING, stop_id INT, at_stop INT"))
+    assert {(r.component, r["size"]) for r in found.collect()} == {(0, 151)}
