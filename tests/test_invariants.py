@@ -78,8 +78,9 @@ def _plan_functions():
     return out
 
 
+# The others write tables or run in rounds.
 LAZY = [p for p in _plan_functions()
-        if p.id.split(".")[1] not in ("load_ping_table", "write_daily_reports", "exact_duplicate_pings",
+        if p.id.split(".")[1] not in ("load_ping_table", "quarantine_bad_records", "write_daily_reports", "exact_duplicate_pings",
                                       "stop_reachability", "stop_network_components")]
 
 
