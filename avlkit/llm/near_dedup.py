@@ -177,17 +177,16 @@ def _confirm(size: int, min_percent: int):
                 (x,), (y,) = shingle_sets(left, size), shingle_sets(right, size)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= min_percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["root_a", "root_b"]).filter(pa.array(keep, pa.bool_()))
 
     return confirm
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    found = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return found.mapInArrow(_confirm(size, min_percent), "a long, b long").toDF("u", "v")
+    """The roots (u, v) of pairs whose full shingle sets overlap enough; texts are (node, root, text)."""
+    left, right = texts.toDF("a", "root_a", "text_a"), texts.toDF("b", "root_b", "text_b")
+    found = pairs.select("a", "b").join(left, "a").join(right, "b").select("root_a", "root_b", "text_a", "text_b")
+    return found.mapInArrow(_confirm(size, min_percent), "root_a long, root_b long").distinct().toDF("u", "v")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -215,7 +214,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, range(1)))).distinct(), active), "pairs")
     keys = active.select("node", F.col("at.doc_id").alias("_id"), F.col("at.row_key").alias("_key"))
     texts = source.join(keys, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "texts")
+    texts = stored(texts.dropDuplicates(["node"]).select("node", F.col("node").alias("root"), "text"), "texts")
 
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
     best = ends.groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
@@ -224,11 +223,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     parted = active.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     more = _estimated(_centre_pairs(_finer(_in_mixed_buckets(parted), range(1, 1 + MORE_TURNS))), active)
     rest = _apart(pairs, roots).join(best, ["a", "b"], "left_anti").unionByName(more.select("a", "b"))
-    more = stored(_links(rest.distinct(), texts, shingle_words, min_percent), "links")
-    # Links between components: the roots stand for all that was linked before.
-    roots = connected_components(roots.toDF("u", "v").unionByName(more))
+    # Links between components: each root stands for all that was linked before.
+    texts = parted.select("node", "root").join(texts.drop("root"), "node")
+    joined = connected_components(_links(rest.distinct(), texts, shingle_words, min_percent)).toDF("root", "_root")
 
     groups = nodes.select("node", "at.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(least, "root").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
