@@ -10,8 +10,9 @@
    threshold go. The others are confirmed on the full sets: first the most promising pair
    of each node, then every pair whose nodes are not yet in one component.
 4. Components of the confirmed links, by alternating star steps.
-5. Where a bucket still holds several components, its nodes are dealt into many more fine
-   buckets, and what they bring up between components is confirmed as well.
+5. Where a bucket still holds several components, its nodes are dealt into other fine
+   buckets, turn by turn, and what they bring up between components is confirmed as well.
+   Each turn joins components, which leaves fewer pairs for the next.
 """
 
 from __future__ import annotations
@@ -132,19 +133,18 @@ def _coarse(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "root", F.explode("bands").alias("bucket"))
 
 
-def _finer(nodes: DataFrame, turns: range) -> DataFrame:
+def _finer(nodes: DataFrame, turn: int) -> DataFrame:
     """Buckets of nodes that share two, three or four bands, chosen anew in each turn: (node, root, bucket)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = np.random.default_rng(turn).permutation(BANDS)
         for batch in batches:
             bands = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
-            for turn in turns:
-                order = np.random.default_rng(turn).permutation(BANDS)
-                total = mix(bands[:, order])
-                for k in range(1, 4):
-                    total = mix(total + bands[:, np.roll(order, k)])
-                    ids = {name: np.repeat(batch.column(name).to_numpy(), BANDS) for name in ("node", "root")}
-                    yield pa.record_batch(ids | {"bucket": total.view(np.int64).ravel()})
+            ids = {name: np.repeat(batch.column(name).to_numpy(), BANDS) for name in ("node", "root")}
+            total = mix(bands[:, order])
+            for k in range(1, 4):
+                total = mix(total + bands[:, np.roll(order, k)])
+                yield pa.record_batch(ids | {"bucket": total.view(np.int64).ravel()})
 
     return nodes.select("node", "root", "bands").mapInArrow(deal, "node long, root long, bucket long")
 
@@ -158,8 +158,8 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose nodes are not in one component."""
-    found = pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-    return found.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+    found = pairs.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+    return found.where("root_a != root_b").select("a", "b")
 
 
 def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
@@ -211,24 +211,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     near = stored(_centre_pairs(_coarse(nodes)), "near")
     met = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
     active = stored(nodes.join(met, "node", "left_semi"), "active")
-    pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, range(1)))).distinct(), active), "pairs")
+    pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, 0))).distinct(), active), "pairs")
     keys = active.select("node", F.col("at.doc_id").alias("_id"), F.col("at.row_key").alias("_key"))
     texts = source.join(keys, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    texts = stored(texts.dropDuplicates(["node"]).select("node", F.col("node").alias("root"), "text"), "texts")
+    texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "texts")
+
+    def linked(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The nodes' roots (node, root) after the links among the pairs; each root stands for all linked before."""
+        joined = connected_components(_links(pairs, texts.join(roots, "node").select("node", "root", "text"), shingle_words, min_percent))
+        found = roots.join(joined.toDF("root", "_root"), "root", "left")
+        return stored(found.select("node", F.coalesce("_root", "root").alias("root")), "roots")
 
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
     best = ends.groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = stored(_links(best, texts, shingle_words, min_percent), "links")
-    roots = stored(connected_components(links), "roots")
-    parted = active.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = _estimated(_centre_pairs(_finer(_in_mixed_buckets(parted), range(1, 1 + MORE_TURNS))), active)
-    rest = _apart(pairs, roots).join(best, ["a", "b"], "left_anti").unionByName(more.select("a", "b"))
-    # Links between components: each root stands for all that was linked before.
-    texts = parted.select("node", "root").join(texts.drop("root"), "node")
-    joined = connected_components(_links(rest.distinct(), texts, shingle_words, min_percent)).toDF("root", "_root")
+    roots = linked(active.select("node", "root"), best)
+    roots = linked(roots, _apart(pairs.join(best, ["a", "b"], "left_anti"), roots))
+    mixed = active
+    for turn in range(1, 1 + MORE_TURNS):
+        # Components only grow, so nodes that have left the mixed buckets never come back.
+        mixed = stored(_in_mixed_buckets(mixed.drop("root").join(roots, "node")), "mixed")
+        if mixed.isEmpty():
+            break
+        roots = linked(roots, _estimated(_centre_pairs(_finer(mixed, turn)), mixed))
 
     groups = nodes.select("node", "at.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = groups.join(joined, "root", "left").withColumn("root", F.coalesce("_root", "root")).drop("_root")
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(least, "root").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
