@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from avlkit.config import SERVICE_ZONE
+from avlkit.config import SERVICE_ZONE, shared_dir
 from avlkit.functions.localtime import local_hour_of
 from avlkit.operators.journeys import stop_dwell_times
 
@@ -46,3 +49,51 @@ def dwell_by_hour(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     return visits.groupBy("stop_id", "local_hour").agg(
         F.count(F.lit(1)).alias("visits"), F.median("dwell_s").alias("median_dwell_s")
     )
+
+
+def _mean_wait(gap: str) -> Column:
+    """Mean wait of passengers who come at random: longer gaps catch more of them."""
+    return F.when(F.sum(gap) > 0, F.sum(F.col(gap) * F.col(gap)) / (2 * F.sum(gap)))
+
+
+def excess_waiting_time(timetable: DataFrame, pings: DataFrame) -> DataFrame:
+    """Planned, actual and excess mean wait in seconds per line, direction and stop.
+
+    Gaps lie between neighbouring buses of one service date. A wait without any gap is null.
+    """
+    stop = ["line_id", "direction", "stop_id"]
+
+    def gap(time: str) -> Column:
+        micros = F.unix_micros(time)
+        return (micros - F.lag(micros).over(Window.partitionBy(*stop, "service_date").orderBy(time))) / F.lit(1_000_000.0)
+
+    gaps = schedule_adherence(timetable, pings).withColumns({"_planned": gap("scheduled_at"), "_actual": gap("arrived_at")})
+    waits = gaps.groupBy(*stop).agg(_mean_wait("_planned").alias("planned_wait_s"), _mean_wait("_actual").alias("actual_wait_s"))
+    return waits.withColumn("excess_wait_s", F.col("actual_wait_s") - F.col("planned_wait_s"))
+
+
+def earliest_arrivals(timetable: DataFrame, origin: int, depart_at: dt.datetime, zone: str = SERVICE_ZONE) -> DataFrame:
+    """The earliest planned arrival at every stop within reach of origin that day, and the fewest rides for it.
+
+    Each round adds one ride: a run can be boarded where the passenger is in time for it, and
+    left at any later stop. It ends when a round brings no earlier arrival. Changes take
+    no time and happen at one stop. depart_at is an instant, with its time zone.
+    """
+    spark = timetable.sparkSession
+    shared_dir(spark)
+    leave = F.timestamp_micros(F.lit(round(depart_at.timestamp() * 1_000_000)))
+    day = depart_at.astimezone(ZoneInfo(zone)).date()
+    stops = timetable.where(F.col("service_date") == F.lit(day)).select("vehicle_journey_id", "stop_seq", "stop_id", "scheduled_at")
+    stops = stops.distinct().checkpoint()
+    reached = spark.range(1).select(F.lit(origin).cast("int").alias("stop_id"), leave.alias("arrive_at"), F.lit(0).alias("rides"))
+    before = Window.partitionBy("vehicle_journey_id").orderBy("stop_seq").rangeBetween(Window.unboundedPreceding, -1)
+    rides, earlier = 0, True
+    while earlier:
+        rides += 1
+        boarded = F.min(F.when(F.col("arrive_at") <= F.col("scheduled_at"), F.col("scheduled_at"))).over(before)
+        left = stops.join(reached, "stop_id", "left").withColumn("_boarded", boarded).where("_boarded <= scheduled_at")
+        arrivals = left.select("stop_id", F.col("scheduled_at").alias("arrive_at"), F.lit(rides).alias("rides"))
+        best = F.min(F.struct("arrive_at", "rides")).alias("best")
+        reached = reached.unionByName(arrivals).groupBy("stop_id").agg(best).select("stop_id", "best.*").checkpoint()
+        earlier = not reached.where(F.col("rides") == rides).isEmpty()
+    return reached

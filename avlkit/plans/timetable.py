@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 
 from avlkit.operators import timetable
@@ -41,3 +44,25 @@ DWELL_BY_HOUR_SQL = f"""WITH d AS (SELECT stop_id, min(ts_us) AS a, (max(ts_us)
   GROUP BY vehicle_journey_id, time_frame, stop_id)
 SELECT stop_id, CAST(hour(timezone('{R.zone}', to_timestamp(a / 1000000.0))) AS INT) AS local_hour,
   count(*) AS visits, median(s) AS median_dwell_s FROM d GROUP BY ALL"""
+
+
+def excess_waiting_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.excess_waiting_time(read_table(spark, tables_dir, "timetable"), pings(spark, tables_dir))
+
+
+EXCESS_WAITING_TIME_SQL = f"""WITH s AS ({SCHEDULE_ADHERENCE_SQL}),
+p AS (SELECT line_id, direction, stop_id, epoch_us(scheduled_at - lag(scheduled_at) OVER (
+  PARTITION BY line_id, direction, stop_id, service_date ORDER BY scheduled_at)) / 1000000.0 AS g FROM s),
+a AS (SELECT line_id, direction, stop_id, epoch_us(arrived_at - lag(arrived_at) OVER (
+  PARTITION BY line_id, direction, stop_id, service_date ORDER BY arrived_at)) / 1000000.0 AS g
+  FROM s WHERE arrived_at IS NOT NULL),
+pw AS (SELECT line_id, direction, stop_id, sum(g * g) / nullif(2 * sum(g), 0) AS w FROM p GROUP BY ALL),
+aw AS (SELECT line_id, direction, stop_id, sum(g * g) / nullif(2 * sum(g), 0) AS w FROM a GROUP BY ALL)
+SELECT line_id, direction, stop_id, pw.w AS planned_wait_s, aw.w AS actual_wait_s, aw.w - pw.w AS excess_wait_s
+FROM pw LEFT JOIN aw USING (line_id, direction, stop_id)"""
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the standard request's stop, at the start of its hour."""
+    depart_at = dt.datetime.combine(R.date, dt.time(R.hour), ZoneInfo(R.zone))
+    return timetable.earliest_arrivals(read_table(spark, tables_dir, "timetable"), R.stop_id, depart_at, R.zone)
