@@ -40,7 +40,7 @@ def _feed_text(spark: SparkSession, root: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", FEED_FILE_GLOB)
         .option("lineSep", "\n").text(root)
     )
-    bare = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), "\r$", "")
+    bare = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), r"\r\z", "")
     return lines.select(bare.alias("value"), F.col("_metadata").alias("_file"))
 
 
@@ -59,11 +59,15 @@ def read_ping_files(spark: SparkSession, root: str) -> DataFrame:
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw text lines of every feed file under ``root``: file_path, line_no, modified_at, value.
 
+    file_path is relative to ``root``; blank and repeated lines are kept.
     A large file is read in blocks by many tasks. Lines are numbered within their block,
     and then moved up by the number of lines in the blocks before it.
     """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getRawPath().rstrip("/") + "/"
+    path = F.col("_file.file_path")
+    below = F.substring(path, F.locate(folder, path) + len(folder), F.length(path))
     lines = _feed_text(spark, root).select(
-        F.col("_file.file_path").alias("file_path"), F.col("_file.file_modification_time").alias("modified_at"),
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path"), F.col("_file.file_modification_time").alias("modified_at"),
         F.col("_file.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_order"), "value",
     )
     in_block = Window.partitionBy("file_path", "_block").orderBy("_order")

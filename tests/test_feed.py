@@ -143,7 +143,7 @@ def test_files_on_disk_keep_every_line(spark, scratch_dir):
     rows = feed.read_ping_files(spark, scratch_dir).collect()
     assert len(rows) == 4 and sorted(len(r.corrupt_record or "") for r in rows) == [0, 0, 3, 21_000]
     lines = feed.read_feed_lines(spark, scratch_dir)
-    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5]
+    assert [(r.file_path, r.line_no) for r in lines.orderBy("line_no").collect()] == [("gw/avl.csv", n) for n in range(1, 6)]
     assert [(r.line_no, r.behind_us) for r in feed.late_feed_records(lines).collect()] == [(2, 100_000_000)]
     assert feed.feed_file_audit(lines).first()["good"] == 2
 
