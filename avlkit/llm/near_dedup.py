@@ -10,9 +10,9 @@
    threshold go. The others are confirmed on the full sets: first the most promising pair
    of each node, then every pair whose nodes are not yet in one component.
 4. Components of the confirmed links, by alternating star steps.
-5. Where a bucket still holds several components, its nodes are dealt into other fine
-   buckets, turn by turn, and what they bring up between components is confirmed as well.
-   Each turn joins components, which leaves fewer pairs for the next.
+5. Where a bucket still holds several components, its nodes are dealt into many more fine
+   buckets, and what they bring up between components is confirmed as well. By then most
+   links are known, so few pairs are left to look at.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MIN_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5  # a pair at 80 % overlap shares no band once in 300,000 times
 # With one byte of each minimum, the standard error of an estimate is 3.2 points at 80 %.
 MIN_ESTIMATE = 0.68
-MORE_TURNS = 4
+MORE_DEALS = 4
 
 _seeds = np.random.default_rng(5)
 _FACTORS = _seeds.integers(0, 2**31, (BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -133,18 +133,19 @@ def _coarse(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "root", F.explode("bands").alias("bucket"))
 
 
-def _finer(nodes: DataFrame, turn: int) -> DataFrame:
-    """Buckets of nodes that share two, three or four bands, chosen anew in each turn: (node, root, bucket)."""
+def _finer(nodes: DataFrame, deals: range) -> DataFrame:
+    """Buckets of nodes that share two, three or four bands, chosen anew in each deal: (node, root, bucket)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.random.default_rng(turn).permutation(BANDS)
+        orders = [np.random.default_rng(deal).permutation(BANDS) for deal in deals]
         for batch in batches:
             bands = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
             ids = {name: np.repeat(batch.column(name).to_numpy(), BANDS) for name in ("node", "root")}
-            total = mix(bands[:, order])
-            for k in range(1, 4):
-                total = mix(total + bands[:, np.roll(order, k)])
-                yield pa.record_batch(ids | {"bucket": total.view(np.int64).ravel()})
+            for order in orders:
+                total = mix(bands[:, order])
+                for k in range(1, 4):
+                    total = mix(total + bands[:, np.roll(order, k)])
+                    yield pa.record_batch(ids | {"bucket": total.view(np.int64).ravel()})
 
     return nodes.select("node", "root", "bands").mapInArrow(deal, "node long, root long, bucket long")
 
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     near = stored(_centre_pairs(_coarse(nodes)), "near")
     met = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
     active = stored(nodes.join(met, "node", "left_semi"), "active")
-    pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, 0))).distinct(), active), "pairs")
+    pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, range(1)))).distinct(), active), "pairs")
     keys = active.select("node", F.col("at.doc_id").alias("_id"), F.col("at.row_key").alias("_key"))
     texts = source.join(keys, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "texts")
@@ -226,13 +227,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     best = ends.groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
     roots = linked(active.select("node", "root"), best)
     roots = linked(roots, _apart(pairs.join(best, ["a", "b"], "left_anti"), roots))
-    mixed = active
-    for turn in range(1, 1 + MORE_TURNS):
-        # Components only grow, so nodes that have left the mixed buckets never come back.
-        mixed = stored(_in_mixed_buckets(mixed.drop("root").join(roots, "node")), "mixed")
-        if mixed.isEmpty():
-            break
-        roots = linked(roots, _estimated(_centre_pairs(_finer(mixed, turn)), mixed))
+    mixed = stored(_in_mixed_buckets(active.drop("root").join(roots, "node")), "mixed")
+    roots = linked(roots, _estimated(_centre_pairs(_finer(mixed, range(1, 1 + MORE_DEALS))), mixed))
 
     groups = nodes.select("node", "at.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
