@@ -148,3 +148,16 @@ def ingest_quarantine(records: DataFrame) -> DataFrame:
     """Bad records of a parsed feed stream with their reason."""
     return records.filter(F.col("reason").isNotNull()).select(
         "file_path", "piece", "record", "reason", "ts_us")
+
+
+def ingest_rows(records: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
+    """Every record of a parsed feed stream, good or bad, for one table that holds both.
+
+    ``verdict`` is 'good' or 'bad'. Bad records have no local date: their time may be
+    missing or lie beyond any calendar.
+    """
+    good = F.col("reason").isNull()
+    timed = add_local_time(records, zone)
+    return timed.select(
+        *PING_COLUMNS, "local_ts", "local_hour", "file_path", "piece", "record", "reason",
+        F.when(good, "good").otherwise("bad").alias("verdict"), F.when(good, F.col("local_date")).alias("local_date"))

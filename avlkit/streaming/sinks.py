@@ -6,7 +6,8 @@ written by ``foreachBatch`` into one folder per micro-batch id, ``_batch=<id>``,
 replacing that folder if the batch runs again after a failure; a replayed batch
 therefore never duplicates rows. The readers below turn those folders into the
 current table: the union (append), the newest batch (complete) or the newest row
-per key (upsert, merge on read).
+per key (upsert, merge on read). They read finished batches only, those whose folder
+has the ``_SUCCESS`` marker, so a table can be read while the stream writes to it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "_batch"
+COMPACT_EVERY = 100
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by: list[str] | None = None,
@@ -55,71 +57,84 @@ def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None =
     return w.start()
 
 
-def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                        keys: list[str] | None = None, order: list[str] | None = None,
+                        compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function writing each micro-batch to ``path/_batch=<id>``.
 
     ``transform`` may turn the micro-batch into its output first (for example, answer
-    requests against a stored table).
+    requests against a stored table). With the ``keys`` (and ``order``) of a keyed table,
+    every ``compact_every``-th batch also writes a snapshot of the table, so that reading
+    it takes no longer as the stream runs on.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         out.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        if keys and (batch_id + 1) % compact_every == 0:
+            compact_upserted(batch.sparkSession, path, keys, order)
     return write
 
 
 def start_batch_folders(df: DataFrame, path: str, checkpoint: str, *, mode: str = "update",
                         transform: Callable[[DataFrame], DataFrame] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Run a stream in ``mode`` and write each micro-batch to its own folder under ``path``."""
+                        keys: list[str] | None = None, order: list[str] | None = None,
+                        compact_every: int = COMPACT_EVERY, available_now: bool = True) -> StreamingQuery:
+    """Run a stream in ``mode`` and write each micro-batch to its own folder under ``path``.
+
+    Name the ``keys`` (and ``order``) of a table for ``read_upserted`` to have it compacted.
+    """
     w = (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(path, transform))
+        .foreachBatch(batch_folder_writer(path, transform, keys, order, compact_every))
     )
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
+def _finished(spark: SparkSession, path: str) -> list[int]:
+    """The ids of the batches under a folder that are written completely, in order."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [(st.getPath(), st.getPath().getName()) for st in fs.listStatus(folder)]
+    return sorted(int(name.split("=", 1)[1]) for at, name in names if name.startswith(f"{BATCH_COLUMN}=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(at, "_SUCCESS")))
+
+
+def _read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    if not ids:
+        raise FileNotFoundError(f"no finished batch under {path}")
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH_COLUMN}={i}" for i in ids])
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows appended by a batch-folder sink."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return _read_batches(spark, path, _finished(spark, path)).drop(BATCH_COLUMN)
 
 
 def read_latest_complete(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete table written by a complete-mode batch-folder sink."""
-    all_batches = spark.read.parquet(path)
-    newest = all_batches.agg(F.max(BATCH_COLUMN)).scalar()
-    return all_batches.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+    return _read_batches(spark, path, _finished(spark, path)[-1:]).drop(BATCH_COLUMN)
 
 
 def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(_snapshots(path))
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    done = [st.getPath().getName() for st in fs.listStatus(folder)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    ids = [int(n.split("=", 1)[1]) for n in done if n.startswith(f"{BATCH_COLUMN}=")]
-    return max(ids) if ids else None
-
-
 def _upsert_rows(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """The newest finished snapshot (if any) and the micro-batches after it, up to ``upto``."""
-    rows = spark.read.parquet(path)
-    if upto is not None:
-        rows = rows.filter(F.col(BATCH_COLUMN) <= F.lit(upto))
-    snapshot = _latest_snapshot(spark, path)
-    if snapshot is None:
-        return rows
-    base = spark.read.parquet(f"{_snapshots(path)}/{BATCH_COLUMN}={snapshot}").withColumn(
-        BATCH_COLUMN, F.lit(snapshot))
-    return base.unionByName(rows.filter(F.col(BATCH_COLUMN) > F.lit(snapshot)))
+    """The newest finished snapshot (if any) and the finished micro-batches after it, up to ``upto``."""
+    ids = [i for i in _finished(spark, path) if upto is None or i <= upto]
+    snapshots = [i for i in _finished(spark, _snapshots(path)) if upto is None or i <= upto]
+    if not snapshots:
+        return _read_batches(spark, path, ids)
+    base = spark.read.parquet(f"{_snapshots(path)}/{BATCH_COLUMN}={snapshots[-1]}").withColumn(
+        BATCH_COLUMN, F.lit(snapshots[-1]))
+    later = [i for i in ids if i > snapshots[-1]]
+    return base.unionByName(_read_batches(spark, path, later)) if later else base
 
 
 def _winners(rows: DataFrame, keys: list[str], order: list[str] | None) -> DataFrame:
@@ -154,9 +169,12 @@ def compact_upserted(spark: SparkSession, path: str, keys: list[str],
     while the stream runs is safe. Returns the batch id of the snapshot. No folder is
     deleted.
     """
-    newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
+    finished = _finished(spark, path)
+    if not finished:
         return None
+    newest = finished[-1]
+    if newest in _finished(spark, _snapshots(path)):
+        return newest
     current = _winners(_upsert_rows(spark, path, upto=newest), keys, order)
     current.write.mode("overwrite").parquet(f"{_snapshots(path)}/{BATCH_COLUMN}={newest}")
     return newest

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from avlkit.schema import PING_COLUMNS
-from avlkit.streaming import queries, sinks
+from avlkit.streaming import ingest, queries, sinks
 from avlkit.streaming.sources import read_ping_feed_stream
 from tests.test_golden import GOLDEN_CSV
 
@@ -103,3 +103,39 @@ def test_compacted_upserts_read_the_same(spark, scratch_dir):
     assert current() == [(1, 300, 1.7), (2, 500, 2.0), (3, 60, 3.5)]
     assert compact_upserted(spark, path, ["vehicle_id"], ["ts_us"]) == 4
     assert current() == [(1, 300, 1.7), (2, 500, 2.0), (3, 60, 3.5)]
+
+
+def test_unfinished_batches_are_not_read(spark, scratch_dir):
+    path = f"{scratch_dir}/counts"
+    for i in range(3):
+        spark.createDataFrame([(1, i)], "k INT, n INT").write.parquet(f"{path}/{sinks.BATCH_COLUMN}={i}")
+    os.remove(f"{path}/{sinks.BATCH_COLUMN}=2/_SUCCESS")
+    assert [tuple(r) for r in sinks.read_latest_complete(spark, path).collect()] == [(1, 1)]
+    assert [tuple(r) for r in sinks.read_upserted(spark, path, ["k"]).collect()] == [(1, 1)]
+    assert sorted(r.n for r in sinks.read_appended(spark, path).collect()) == [0, 1]
+
+
+def test_sink_compacts_keyed_tables(spark, scratch_dir):
+    path = f"{scratch_dir}/keyed"
+    write = sinks.batch_folder_writer(path, keys=["k"], compact_every=2)
+    for i in range(5):
+        write(spark.createDataFrame([(i % 2, i)], "k INT, n INT"), i)
+    assert sorted(os.listdir(f"{path}_snapshots")) == [f"{sinks.BATCH_COLUMN}=1", f"{sinks.BATCH_COLUMN}=3"]
+    assert sorted(tuple(r) for r in sinks.read_upserted(spark, path, ["k"]).collect()) == [(0, 4), (1, 3)]
+
+
+def test_ingest_keeps_every_record_over_a_restart(spark, scratch_dir):
+    src, table, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/table", f"{scratch_dir}/ck"
+    # Made-up bad records: too few fields, and a time beyond the calendar.
+    bad = ["1,2,3", ",".join(["999999999999999999", *ROWS[0].split(",")[1:]])]
+    for name, rows in (("a.csv", [*ROWS[:2], bad[0]]), ("b.csv", [*ROWS[2:5], bad[1]])):
+        os.makedirs(src, exist_ok=True)
+        with open(f"{src}/{name}", "w", encoding="utf-8") as out:
+            out.write("\n".join(rows) + "\n")
+        for _ in range(2):  # the second start finds nothing new
+            ingest.start_ingest(spark, src, table, ckpt).awaitTermination()
+    pings = ingest.read_ingested_pings(spark, table)
+    quarantine = ingest.read_ingested_quarantine(spark, table)
+    assert pings.count() + quarantine.count() == 7
+    assert {int(r.split(",")[0]) for r in ROWS[:5]} <= {r.ts_us for r in pings.select("ts_us").collect()}
+    assert bad[0] in {r.record for r in quarantine.select("record").collect()}
