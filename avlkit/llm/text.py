@@ -1,7 +1,7 @@
 """Whole blocks of texts as flat byte arrays, for the operators that run in Python workers.
 
 Spark hands a task its texts in Arrow batches. Looping over words in Python would cost
-more than the rest of the work, so a batch is cut into blocks of a few megabytes, and
+more than the rest of the work, so a batch is cut into blocks of half a megabyte, and
 words, their hashes and n-grams of a block come from array operations over its bytes.
 A text longer than a block is a block of its own; texts are never cut.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
