@@ -6,8 +6,9 @@ word. The model lies in the shared folder as arrays ordered by hash, one file fo
 range of hashes. Scoring tasks map the files into memory, so a worker holds only the pages
 that it looks at, and workers on one machine share them.
 
-Pairs seen once are not stored. Their discount is their whole count, so what they held
-goes to the single words, and the probabilities after each word still add up to one.
+Every pair is stored, also those seen once: most pairs of a corpus are, and a good part of
+any text rests on them. What the discounts take off a word's pairs goes to the single
+words, so the probabilities after each word add up to one.
 """
 
 from __future__ import annotations
@@ -56,6 +57,15 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first & np.uint64(0xFFFFFF0000000000) | mix(first * np.uint64(3) + second) >> np.uint64(24)
 
 
+def _pair_rows(rows: np.ndarray) -> np.ndarray:
+    """The counts of pairs in the order of their keys."""
+    keys = _pair_keys(rows["first"], rows["second"])
+    order = np.argsort(keys)
+    pairs = np.empty(len(rows), _PAIR)
+    pairs["key"], pairs["count"] = keys[order], rows["count"][order]
+    return pairs
+
+
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     """Ranges of hashes of equal width; a higher hash is never in a lower part."""
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -132,10 +142,7 @@ def train(docs: DataFrame) -> Model:
     def merge_pairs(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
         rows = _merge(np.concatenate([np.frombuffer(x.as_buffer(), _TRIPLE) for x in group["rows"]]), "first", "second")
-        often = rows[rows["count"] > 1]
-        pairs = np.empty(len(often), _PAIR)
-        pairs["key"], pairs["count"] = _pair_keys(often["first"], often["second"]), often["count"]
-        _write(folder, f"pairs-{part}", np.sort(pairs, order="key"))
+        _write(folder, f"pairs-{part}", _pair_rows(rows))
         words = np.zeros(2 * len(rows), _WORD)
         after, before = words[: len(rows)], words[len(rows) :]
         after["key"], after["count"], after["before"] = rows["second"], rows["count"], 1
@@ -186,7 +193,6 @@ class Scorer:
         self.words = [self._map(f"words-{i}", _WORD, names) for i in range(model.parts)]
         self.pair_discounts = _discounts(*(s[f"pairs_{n}"] for n in (1, 2, 3, 4)))
         self.word_discounts = _discounts(*(s[f"before_{n}"] for n in (1, 2, 3, 4)))
-        self.pair_discounts[1] = 1.0
         taken = [s["before_1"], s["before_2"], s["words"] - s["before_1"] - s["before_2"]]
         self.unseen = float(self.word_discounts[1:] @ taken) / max(s["pairs"], 1) / (s["words"] + 1) if s["pairs"] else 1.0
 

@@ -183,6 +183,45 @@ def test_model_beats_single_words(spark, sf_mid):
     assert all(r.score < 0 for r in held)
 
 
+def _pair_scores(texts, asked):
+    """log10 probabilities by an interpolated modified Kneser-Ney model of word pairs, from plain dictionaries."""
+
+    def pairs_of(text):
+        words = ["<s>", *text.split(), "</s>"]
+        return list(zip(words, words[1:], strict=False))
+
+    def discounts(counts):
+        n = Counter(counts)
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05) for k in (1, 2, 3))]
+
+    pairs = Counter(p for t in texts for p in pairs_of(t))
+    sources = Counter(b for _, b in pairs)
+    d, e = discounts(pairs.values()), discounts(sources.values())
+    unseen = sum(e[min(n, 3)] for n in sources.values()) / len(pairs) / (len(sources) + 1)
+    seen, held_back = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        seen[a] += n
+        held_back[a] += d[min(n, 3)]
+
+    def chance(a, b):
+        alone = (sources[b] - e[min(sources[b], 3)]) / len(pairs) + unseen
+        n = pairs[a, b]
+        return (n - d[min(n, 3)] + held_back[a] * alone) / seen[a] if seen[a] else alone
+
+    return [sum(np.log10(chance(a, b)) for a, b in pairs_of(t)) for t in asked]
+
+
+def test_scores_match_brute_force(spark):
+    rnd = random.Random(6)
+    texts = [" ".join(f"w{int(rnd.paretovariate(0.7))}" for _ in range(rnd.randrange(30))) for _ in range(150)]
+    asked = [*texts[:40], "w1 w2 never w1", "never seen", ""]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(rows, model).collect()}
+    assert [found[i] for i in range(len(asked))] == pytest.approx(_pair_scores(texts, asked))
+
+
 def test_quality_rules_take_out_lines(spark):
     prose = "\n".join(" ".join(f"word{i}x{k}" for k in range(12)) + "." for i in range(9))
     menu = "Home | About | News | Contact | Help"
