@@ -11,8 +11,11 @@
    of each node, then every pair whose nodes are not yet in one component.
 4. Components of the confirmed links, by alternating star steps.
 5. Where a bucket still holds several components, its nodes are dealt into many more fine
-   buckets, and what they bring up between components is confirmed as well. By then most
-   links are known, so few pairs are left to look at.
+   buckets, and what they bring up between components is confirmed as well.
+6. For the nodes that still share a bucket with another component, an exact search finds
+   every link that is left. With all shingles in one order, rare ones first, two sets that
+   overlap enough share one of their first few. Most links are known by then, and only
+   pairs between components count, so few are left to look at.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, BAND_ROWS = 32, 5  # a pair at 80 % overlap shares no band once in 300,000 times
 # With one byte of each minimum, the standard error of an estimate is 3.2 points at 80 %.
-MIN_ESTIMATE = 0.68
+MIN_ESTIMATE = 0.64
 MORE_DEALS = 4
+# Ranges of hashes whose shingles are counted together, to tell rare ones from common ones.
+COUNTER_BITS = 20
 
 _seeds = np.random.default_rng(5)
 _FACTORS = _seeds.integers(0, 2**31, (BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -170,6 +175,74 @@ def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
     return nodes.join(members.join(mixed, "bucket", "left_semi").select("node").distinct(), "node", "left_semi")
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all texts fall to each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for block in blocks(batch):
+                for shingles in shingle_sets(block, size):
+                    np.add.at(total, _counters(shingles), 1)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": pa.array(used), "n": pa.array(total[used])})
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
+    total[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _first_shingles(texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """The rarest shingles of each text, one of which any set that overlaps enough must have.
+
+    Returns (node, root, size, at, shingle), at counting from 1. Any order that is the same
+    for all texts gives the same links; rare shingles first give the fewest pairs.
+    """
+    frequencies = _frequencies(texts, size)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch):
+                first, sizes = [], []
+                for shingles in shingle_sets(block, size):
+                    n = len(shingles)
+                    order = np.argsort(frequencies[_counters(shingles)], kind="stable")
+                    first.append(shingles[order[: n - -(-min_percent * n // 100) + 1]])
+                    sizes.append(n)
+                taken = [len(f) for f in first]
+                ids = {name: np.repeat(batch.column(name).to_numpy()[block.first_row :][: block.rows], taken) for name in ("node", "root")}
+                at = np.concatenate([np.arange(1, n + 1) for n in taken])
+                yield pa.record_batch(ids | {"size": np.repeat(sizes, taken), "at": at, "shingle": np.concatenate(first).view(np.int64)})
+
+    return texts.select("node", "root", "text").mapInArrow(cut, "node long, root long, size long, at long, shingle long")
+
+
+def _all_pairs_apart(first: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can overlap enough, by their first shingles.
+
+    Of two sets, the smaller one is a. Members of the largest component around a shingle
+    meet only the others, not one another.
+    """
+    counts = first.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    shared = counts.groupBy("shingle").agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("roots")).where("roots > 1")
+    rows = first.join(shared, "shingle").select("shingle", F.expr("root = largest").alias("inside"), "node", "root", "size", "at")
+    rows = stored(rows, "first-shingles")
+    # The larger set has at least as many shingles, so the smaller one needs fewer of its first.
+    smaller = rows.where(f"{100 + min_percent} * (1 + size - at) >= {2 * min_percent} * size")
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    left = smaller.withColumn("inside", F.explode(meets)).toDF("shingle", "inside", "a", "root_a", "size_a", "at_a")
+    right = rows.toDF("shingle", "inside", "b", "root_b", "size_b", "at_b")
+    # Up to their first common shingle, what follows it bounds the overlap.
+    found = left.join(right, ["shingle", "inside"]).where("root_a != root_b and (size_a < size_b or size_a = size_b and a < b)")
+    bound = f"{100 + min_percent} * (1 + least(size_a - at_a, size_b - at_b)) >= {min_percent} * (size_a + size_b)"
+    return found.where(bound).select("a", "b").distinct()
+
+
 def _confirm(size: int, min_percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,6 +302,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     roots = linked(roots, _apart(pairs.join(best, ["a", "b"], "left_anti"), roots))
     mixed = stored(_in_mixed_buckets(active.drop("root").join(roots, "node")), "mixed")
     roots = linked(roots, _estimated(_centre_pairs(_finer(mixed, range(1, 1 + MORE_DEALS))), mixed))
+    mixed = _in_mixed_buckets(mixed.drop("root").join(roots, "node")).select("node", "root")
+    first = stored(_first_shingles(stored(texts.join(mixed, "node"), "mixed-texts"), shingle_words, min_percent), "first")
+    roots = linked(roots, stored(_all_pairs_apart(first, min_percent), "pairs-apart"))
 
     groups = nodes.select("node", "at.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))

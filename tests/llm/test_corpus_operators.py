@@ -135,6 +135,17 @@ def test_groups_match_brute_force(spark):
     assert all(found[i].n_shingles == len(s) and found[i].kept == (root[i] == i) for i, s in enumerate(sets))
 
 
+def test_links_within_a_large_group_of_loosely_alike_texts(spark):
+    common = [f"c{k}" for k in range(100)]
+    texts = []
+    for i in range(600):  # 80.3 % overlap within each pair of texts, 72.5 % or less between pairs
+        both = [f"p{i}x{k}" for k in range(6)]
+        texts += [" ".join([*common, *both, *(f"own{i}{side}x{k}" for k in range(13))]) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, shingle_words=1).collect()}
+    assert [found[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 101), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "u long, v long")).collect()
