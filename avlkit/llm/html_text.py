@@ -5,7 +5,9 @@ text, by tag and class, are a branch. Over all pages of the site, a branch whose
 always say the same has a content entropy near zero. That marks menus, notices and footers
 however they are tagged, and such branches are cut from each page. Branches that the
 markup itself declares as navigation, forms, adverts or comments go in any case, and a page
-that marks its article keeps nothing beside it.
+that marks its article keeps nothing beside it. A class or id alone is a weaker sign, as
+layout wrappers have such names too: it drops nothing that holds the page's article,
+heading or most of its text.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ _NOT_TEXT_NAMES = re.compile(
     r"contentinfo|complementary|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Class names that tell what an element has or lacks, not what it is.
+_SAYS_WITH = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|overflow)[_-]\S*", re.IGNORECASE)
 # An opening tag ends the open element of these kinds, as browsers read it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "td", "th", "blockquote"}
@@ -54,6 +58,8 @@ _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body
 class Element:
     tag: str
     branch: str
+    declared: bool  # not text by its tag, role or attributes, or within such an element
+    named: tuple[int, ...]  # the numbers of the elements around, itself included, that are not text by name
     dropped: bool
     article: bool
 
@@ -67,9 +73,35 @@ class TextBlock:
 
 def text_blocks(html: str) -> list[TextBlock]:
     """The blocks of text of a page in order, without those that the markup declares to be something else."""
-    stack = [Element("", "", False, False)]
+    found, spared = _parse(html, set())
+    return _parse(html, spared)[0] if spared else found
+
+
+def _is_named_not_text(names: str) -> bool:
+    return _NOT_TEXT_NAMES.search(names) is not None and _NOT_TEXT_NAMES.search(_SAYS_WITH.sub("", names)) is not None
+
+
+def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
+    """The blocks of text, and the elements to spare although their names say that they are not text.
+
+    Elements with such names are numbered in page order; those in spared are kept.
+    """
+    stack = [Element("", "", False, (), False, False)]
     found: list[TextBlock] = []
     parts: list[str] = []
+    sizes: list[int] = []
+    whole, holders = 0, set()
+
+    def add(text: str) -> None:
+        nonlocal whole
+        top = stack[-1]
+        if not top.declared:
+            size = len(text.strip())
+            whole += size
+            for number in top.named:
+                sizes[number] += size
+        if not top.dropped:
+            parts.append(text)
 
     def end_block() -> None:
         if parts:
@@ -87,13 +119,12 @@ def text_blocks(html: str) -> list[TextBlock]:
     at = 0
     while at < len(html):
         mark = _MARKUP.search(html, at)
-        if not stack[-1].dropped:
-            parts.append(html[at : mark.start() if mark else len(html)])
+        add(html[at : mark.start() if mark else len(html)])
         if not mark:
             break
         at = mark.end()
-        if mark["cdata"] is not None and not stack[-1].dropped:
-            parts.append(mark["cdata"].replace("&", "&amp;"))
+        if mark["cdata"] is not None:
+            add(mark["cdata"].replace("&", "&amp;"))
         if not mark["tag"]:
             continue
         tag = mark["tag"].lower()
@@ -122,16 +153,23 @@ def text_blocks(html: str) -> list[TextBlock]:
         names = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(mark["attributes"])}
         above = stack[-1]
         article = above.article or tag in ("article", "main") or names.get("role") in ("main", "article")
-        named = " ".join(names.get(k, "") for k in ("class", "id", "role"))
-        dropped = above.dropped or tag in _NOT_TEXT or "hidden" in names or names.get("aria-hidden") == "true" or (
-            tag not in ("html", "body", "article", "main") and _NOT_TEXT_NAMES.search(named) is not None
+        by_name = tag not in ("html", "body", "article", "main")
+        declared = above.declared or tag in _NOT_TEXT or "hidden" in names or names.get("aria-hidden") == "true" or (
+            by_name and _NOT_TEXT_NAMES.search(names.get("role", "")) is not None
         )
+        named = above.named
+        if by_name and not declared and _is_named_not_text(f"{names.get('class', '')} {names.get('id', '')}"):
+            named += (len(sizes),)
+            sizes.append(0)
+        if not declared and (tag in ("article", "main", "h1") or names.get("role") in ("main", "article")):
+            holders.update(named)
+        dropped = declared or not spared.issuperset(named)
         branch = above.branch if tag in _INLINE else f"{above.branch}/{tag}" + "".join(f".{n}" for n in sorted(names.get("class", "").split()))
-        stack.append(Element(tag, branch, dropped, article))
+        stack.append(Element(tag, branch, declared, named, dropped, article))
     end_block()
     if any(block.article for block in found):
-        return [block for block in found if block.article]
-    return found
+        found = [block for block in found if block.article]
+    return found, holders | {number for number, size in enumerate(sizes) if 2 * size > whole}
 
 
 def _site() -> Column:

@@ -251,6 +251,20 @@ def test_pages_lose_what_their_site_repeats(spark):
     assert found[98] == "Our site\nStory 98 & more text\nEnd 98"
 
 
+def test_layout_names_do_not_drop_the_article():
+    def texts(html):
+        return [b.text for b in html_text.text_blocks(html)]
+
+    story = "<p>A story of some length, told in one paragraph.</p>"
+    aside = "<div class='sidebar'>Links</div>"
+    for name in ("site-content no-sidebar", "layout has-sidebar", "post with-comments", "overflow-hidden"):
+        assert texts(f"<div class='{name}'><p>Short.</p></div>{story}") == ["Short.", "A story of some length, told in one paragraph."]
+    assert texts(f"<div class='page header'><h1>Title</h1>{aside}</div>{story}") == ["Title", "A story of some length, told in one paragraph."]
+    assert texts(f"<div id='sidebar-layout'><article>Short.</article>{aside}</div>{story}") == ["Short."]
+    assert texts(f"<div class='widget'>{story}{aside}</div><p>End.") == ["A story of some length, told in one paragraph.", "End."]
+    assert texts(f"{aside}{story}<p>See <span class='ad'>this</span> too.") == ["A story of some length, told in one paragraph.", "See too."]
+
+
 def test_decoded_documents_equal_their_texts(spark, sf_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
     for r in queries.document_tokens(spark, sf_small).collect():
