@@ -264,7 +264,7 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """For each row of docs: doc_id, row_key, n_shingles, component_id and kept.
+    """For each row of docs: doc_id, row_key, n_shingles, component_id and kept; see also one_of_each_group.
 
     Two documents are linked if their shingle sets share min_percent of all their shingles;
     component_id is the smallest doc_id that links lead to, and kept marks the document that
@@ -273,6 +273,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     and are kept only where nothing else can be: in a group without any id. row_key tells
     apart rows with one id and different texts.
     """
+    return _grouped(docs, shingle_words, min_percent).drop("first")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The (doc_id, row_key) of one document of each group, each once.
+
+    It is the smallest of those that near_duplicates marks as kept, also where an id is
+    repeated. Different wordless texts are groups of their own.
+    """
+    return _grouped(docs, shingle_words, min_percent).where("first").select("doc_id", "row_key").distinct()
+
+
+def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The columns of near_duplicates, and first: whether the row has the smallest id and key of its group."""
     source = row_key(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
     signed = stored(
         source.mapInArrow(_signatures(shingle_words), "doc_id long, row_key long, n_shingles long, node long, bands array<long>, sketch binary"),
@@ -306,11 +320,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     first = stored(_first_shingles(stored(texts.join(mixed, "node"), "mixed-texts"), shingle_words, min_percent), "first")
     roots = linked(roots, stored(_all_pairs_apart(first, min_percent), "pairs-apart"))
 
-    groups = nodes.select("node", "at.doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = groups.join(least, "root").select("node", "component_id")
+    groups = nodes.select("node", "at").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    with_id_first = F.struct(F.col("at.doc_id").isNull(), "at.doc_id", "at.row_key")
+    least = groups.groupBy("root").agg(F.min("at.doc_id").alias("component_id"), F.min_by("at", with_id_first).alias("least"))
+    groups = groups.join(least, "root").select("node", "component_id", "least")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    first = F.col("node").isNull() | (F.struct("doc_id", "row_key").eqNullSafe(F.col("least")))
     found = signed.select("doc_id", "row_key", "n_shingles", "node").join(groups, "node", "left")
-    return found.select("doc_id", "row_key", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", "row_key", "n_shingles", component.alias("component_id"), first.alias("first")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )

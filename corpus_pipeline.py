@@ -34,10 +34,11 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    """Keeps one document of each group of near duplicates, and one row of it if rows are repeated."""
+    kept = near_dedup.one_of_each_group(docs).toDF("_id", "_key")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row_key") == F.col("_key"))
-    return row_key(docs, "doc_id", "text").join(kept.distinct(), same, "left_semi").select(COLUMNS)
+    rows = row_key(docs, "doc_id", "text").join(kept, same, "left_semi")
+    return rows.dropDuplicates(["doc_id", "row_key"]).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from avlkit.llm import (
     byte_bpe,
     components,
@@ -146,6 +147,16 @@ def test_links_within_a_large_group_of_loosely_alike_texts(spark):
     assert [found[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_one_row_stays_of_each_group(spark):
+    words = [f"w{k}" for k in range(100)]
+    alike, other = [" ".join(words), " ".join([*words, "end"])], "another text that has nothing in common with those"
+    rows = [(1, alike[0]), (1, alike[0]), (1, alike[1]), (2, alike[1]), (1, other), (3, other), (None, "a text without an id"), (4, "")] * 2
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(found) == 4 and {(1, other), (None, "a text without an id"), (4, "")} < set(found)
+    assert sum(i == 1 and t in alike for i, t in found) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 101), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "u long, v long")).collect()
