@@ -1,10 +1,11 @@
 """Removing lines that many documents share.
 
-The index of lines is a set of sorted runs in levels. A new batch of documents is joined
-with the runs to find its common lines and then adds a run of its own; when a level holds
-too many runs, they are merged into one run of the next level. So a batch writes little
-more than its own lines, and a lookup reads few runs. A run holds, for each distinct line
-of its documents, a hash and the number of documents with it, ordered by the hash.
+The index of lines is a set of sorted runs in levels. A new batch of documents adds a run
+of its own; when a level holds too many runs, they are merged into one run of the next
+level. So a batch writes little more than its own lines, and a lookup reads few runs. A run
+holds, for each distinct line of its documents, a hash and the number of documents with it,
+ordered by the hash. Common lines are looked up once all batches are in, as the last one
+can still make a line of the first one common.
 
 Everything here is DataFrame functions; texts never leave the JVM.
 """
