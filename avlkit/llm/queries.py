@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from avlkit.llm import byte_bpe, decontamination, html_text, language_id, language_model, line_dedup, near_dedup, passage_dedup, quality_rules, token_counts
+from avlkit.llm import byte_bpe, decontamination, html_text, language_id, language_model, line_dedup, near_dedup, passage_dedup, quality_rules, token_counts, vector_codes
 from avlkit.tables import table_path
 
 
@@ -123,3 +123,11 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without the passages of 35 words that occur anywhere else, as a digest."""
     cleaned = passage_dedup.drop_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The short code of every vector that can be coded, its error, and the digest of the codebooks."""
+    vectors = vector_codes.usable(spark.read.parquet(table_path(folder, "embeddings")))
+    books = vector_codes.train(vectors)
+    coded = vector_codes.with_label_error(vector_codes.encode(vectors, books))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
