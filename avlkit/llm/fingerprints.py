@@ -2,7 +2,7 @@
 
 One-permutation MinHash: every shingle is hashed once. The upper bits of the hash choose one
 of 256 bins, and a bin keeps its least hash. An empty bin takes over the value of another one,
-by a probing order of its own until it meets a bin that had shingles (optimal densification),
+trying others in a random order until it meets one that had shingles (optimal densification),
 so that short texts compare as well as long ones. Eight low-order bits of each bin are
 stored; that bins of different shingles agree once in 256 times is taken out of the estimate.
 
@@ -12,6 +12,7 @@ All of it are column expressions: a fingerprint needs no shuffle and no Python w
 from __future__ import annotations
 
 from collections.abc import Callable
+from random import Random
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ SHINGLE_WORDS = 5
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 _REST = (1 << (64 - BIN_BITS)) - 1
+_DISTANCES = [0, *Random(1).sample(range(1, BINS), BINS - 1)]
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -59,21 +61,22 @@ def _bins(hashes: Column) -> Column:
 def _densified(bins: Column) -> Column:
     """Fills empty bins from those that had shingles.
 
-    Bin b tries start + turn * step for turn 0, 1, ...; start and step come from a hash of b.
-    The step is odd, so each bin would get round to all others.
+    Bin b tries the bins b ^ distance, eight in a turn. The distances are all numbers up to 255
+    in a fixed random order, so every bin gets round to all others.
     """
 
-    def fill(own: Column) -> Column:
-        def turn(state: Column, n: Column) -> Column:
-            def probe(value: Column, b: Column) -> Column:
-                chosen = F.hash(b)
-                start, step = chosen.bitwiseAND(F.lit(BINS - 1)), F.shiftright(chosen, BIN_BITS).bitwiseAND(F.lit(BINS - 1)).bitwiseOR(F.lit(1))
-                return F.coalesce(value, F.get(own, (start + n * step).bitwiseAND(F.lit(BINS - 1))))
+    def state(values: Column) -> Column:
+        return _let(values, lambda v: F.struct(v.alias("values"), F.exists(v, lambda value: value.isNull()).alias("open")))
 
-            return F.when(F.exists(state, lambda value: value.isNull()), F.transform(state, probe)).otherwise(state)
+    def fill(own: Column) -> Column:
+        def turn(before: Column, distances: Column) -> Column:
+            tried = F.transform(before["values"], lambda value, b: F.coalesce(value, *[F.get(own, b.bitwiseXOR(distances[k])) for k in names]))
+            return F.when(before["open"], state(tried)).otherwise(before)
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(BINS - 1)), own, turn)
+        return F.aggregate(F.array(*turns), state(own), turn)["values"]
 
+    names = "abcdefgh"
+    turns = [F.struct(*[F.lit(d).alias(k) for k, d in zip(names, _DISTANCES[i : i + 8], strict=True)]) for i in range(0, BINS, 8)]
     return _let(bins, fill)
 
 
