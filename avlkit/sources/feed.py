@@ -35,13 +35,17 @@ def is_feed_file(file_path: Column | str) -> Column:
 
 
 def _feed_text(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all feed files at any depth, without byte-order marks and carriage returns."""
+    """The lines of all feed files at any depth, without the carriage returns before line ends."""
     lines = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", FEED_FILE_GLOB)
         .option("lineSep", "\n").text(root)
     )
-    bare = F.regexp_replace(F.regexp_replace("value", "^\ufeff", ""), r"\r\z", "")
-    return lines.select(bare.alias("value"), F.col("_metadata").alias("_file"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"), F.col("_metadata").alias("_file"))
+
+
+def _without_mark(value: Column) -> Column:
+    """Text without a byte-order mark at its start."""
+    return F.regexp_replace(value, "^\ufeff", "")
 
 
 def read_ping_files(spark: SparkSession, root: str) -> DataFrame:
@@ -52,14 +56,16 @@ def read_ping_files(spark: SparkSession, root: str) -> DataFrame:
     that does not parse as its type becomes null and the whole line is kept in
     ``corrupt_record``; so are lines with missing or extra fields.
     """
-    parsed = parse_records(_feed_text(spark, root).filter("value != ''").select(F.col("value").alias("record")))
+    records = _feed_text(spark, root).select(_without_mark(F.col("value")).alias("record"))
+    parsed = parse_records(records.filter("record != ''"))
     return parsed.select(*PING_COLUMNS, F.when(F.col("corrupt"), F.col("record")).alias(CORRUPT_COLUMN))
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw text lines of every feed file under ``root``: file_path, line_no, modified_at, value.
 
-    file_path is relative to ``root``; blank and repeated lines are kept.
+    file_path is relative to ``root``; blank and repeated lines are kept. A byte-order mark
+    is taken off a file's first line only; further down it is part of the text.
     A large file is read in blocks by many tasks. Lines are numbered within their block,
     and then moved up by the number of lines in the blocks before it.
     """
@@ -74,9 +80,11 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     sizes = lines.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("file_path", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    line_no = (F.col("_at") + F.col("_before")).cast("int")
+    value = F.when(line_no == 1, _without_mark(F.col("value"))).otherwise(F.col("value"))
     return (
         lines.withColumn("_at", F.row_number().over(in_block)).join(sizes, ["file_path", "_block"])
-        .select("file_path", (F.col("_at") + F.col("_before")).cast("int").alias("line_no"), "modified_at", "value")
+        .select("file_path", line_no.alias("line_no"), "modified_at", value.alias("value"))
     )
 
 

@@ -161,3 +161,24 @@ def ingest_rows(records: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     return timed.select(
         *PING_COLUMNS, "local_ts", "local_hour", "file_path", "piece", "record", "reason",
         F.when(good, "good").otherwise("bad").alias("verdict"), F.when(good, F.col("local_date")).alias("local_date"))
+
+
+def stream_requests_near_arrivals(requests: DataFrame, pings: DataFrame, within_minutes: int = 60,
+                                  lateness: str = "1 minute") -> DataFrame:
+    """Each request about a stop with the buses seen there from then on, within some minutes; each run once.
+
+    Both sides wait for each other. What can match nothing any more is forgotten: a request
+    after ``within_minutes``, a report once all requests before it are in. Rows that come later
+    than ``lateness`` behind their own stream may be ignored.
+    """
+    # Event time of a request is its end, so a match is never older than what the state still holds.
+    until = F.timestamp_add("MINUTE", F.lit(within_minutes), F.col("received_at"))
+    waits = requests.filter("stop_id IS NOT NULL").select("request_id", "stop_id", "received_at", until.alias("until"))
+    waits = waits.withWatermark("until", lateness)
+    seen = pings.filter("at_stop = 1").select(
+        "vehicle_journey_id", "time_frame", F.col("stop_id").alias("at"), "ts_us", F.timestamp_micros("ts_us").alias("seen_at"))
+    seen = seen.dropna().withWatermark("seen_at", lateness)
+    meets = F.expr(f"stop_id = at AND seen_at <= until AND seen_at >= until - INTERVAL {within_minutes} MINUTES")
+    matches = waits.join(seen, meets).select("request_id", "vehicle_journey_id", "time_frame", "stop_id", "received_at", "until", "ts_us")
+    first = matches.dropDuplicates(["request_id", "vehicle_journey_id", "time_frame", "until"])
+    return first.select("request_id", "vehicle_journey_id", "time_frame", "stop_id", "received_at", F.timestamp_micros("ts_us").alias("seen_at"))

@@ -22,22 +22,8 @@ BATCH_COLUMN = "_batch"
 COMPACT_EVERY = 100
 
 
-def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by: list[str] | None = None,
-                    available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Append a stream to Parquet files under ``path``; exactly once per micro-batch."""
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    w = w.outputMode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if name:
-        w = w.queryName(name)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
-def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None = None,
-                 mode: str = "append", query_name: str | None = None, available_now: bool = False,
+def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None = None, mode: str = "append",
+                 partition_by: list[str] | None = None, name: str | None = None, available_now: bool = False,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start a stream into any built-in sink (``parquet``, ``console``, ``memory``, ...).
 
@@ -48,8 +34,10 @@ def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None =
     w = df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
     if path:
         w = w.option("path", path)
-    if query_name:
-        w = w.queryName(query_name)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if name:
+        w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
@@ -57,6 +45,12 @@ def write_stream(df: DataFrame, fmt: str, checkpoint: str, *, path: str | None =
     return w.start()
 
 
+def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, partition_by: list[str] | None = None,
+                    available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Append a stream to Parquet files under ``path``; exactly once per micro-batch."""
+    return write_stream(df, "parquet", checkpoint, path=path, partition_by=partition_by, name=name, available_now=available_now)
+
+
 def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                         keys: list[str] | None = None, order: list[str] | None = None,
                         compact_every: int = COMPACT_EVERY):

@@ -115,22 +115,19 @@ def test_late_records_independent_of_block_size(spark, sf_mid, block):
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
 
 
-def test_load_replaces_only_loaded_dates(spark, sf_mid, scratch_dir):
-    lines = spark.read.parquet(os.path.join(sf_mid, "feed_lines.parquet"))
-    pings_path, quarantine_path = f"{scratch_dir}/pings", f"{scratch_dir}/quarantine"
-    load.load_feed(lines, pings_path, quarantine_path)
-    before = {r.local_date: r["count"] for r in spark.read.parquet(pings_path).groupBy("local_date").count().collect()}
-    one_file = lines.filter(F.col("file_path") == lines.select(F.min("file_path")).first()[0])
-    reloaded = {r.local_date for r in load.load_feed(one_file, pings_path, quarantine_path).collect() if r.pings}
-    after = {r.local_date: r["count"] for r in spark.read.parquet(pings_path).groupBy("local_date").count().collect()}
-    assert reloaded and set(before) - reloaded
-    for d, n in before.items():
-        if d not in reloaded:
-            assert after[d] == n
-    expected = {r.local_date: r["count"] for r in load.add_local_time(feed.good_feed_pings(one_file))
-                .groupBy("local_date").count().collect()}
-    for d in reloaded:
-        assert after[d] == expected[d]
+def test_late_and_corrected_files_leave_other_files_alone(spark, scratch_dir):
+    # Made-up deliveries: b.csv comes late for a date that a.csv filled, then a.csv without its bad record.
+    paths = f"{scratch_dir}/pings", f"{scratch_dir}/quarantine"
+
+    def deliver(name, *values):
+        rows = [(name, n, value) for n, value in enumerate(values, 1)]
+        load.load_feed(spark.createDataFrame(rows, "file_path STRING, line_no INT, value STRING"), *paths)
+        bad = spark.read.parquet(paths[1]).filter("reason IS NOT NULL").collect()
+        return spark.read.parquet(paths[0]).count(), sorted(r.file_path for r in bad)
+
+    assert deliver("gw/a.csv", GOOD, GOOD, "no,time") == (2, ["gw/a.csv"])
+    assert deliver("gw/b.csv", GOOD, "no,time") == (3, ["gw/a.csv", "gw/b.csv"])
+    assert deliver("gw/a.csv", GOOD) == (2, ["gw/b.csv"])
 
 
 def test_files_on_disk_keep_every_line(spark, scratch_dir):
@@ -148,6 +145,14 @@ def test_files_on_disk_keep_every_line(spark, scratch_dir):
     assert feed.feed_file_audit(lines).first()["good"] == 2
 
 
+def test_only_the_first_line_loses_a_byte_order_mark(spark, scratch_dir):
+    # A made-up file of two joined ones: the second mark is in its third line.
+    with open(f"{scratch_dir}/avl.csv", "w", encoding="utf-8", newline="") as out:
+        out.write("\ufeffa\r\n\r\n\ufeffb\n\ufeff")
+    lines = feed.read_feed_lines(spark, scratch_dir).orderBy("line_no").collect()
+    assert [r.value for r in lines] == ["a", "", "\ufeffb", "\ufeff"]
+
+
 def test_loads_keep_bad_records_of_other_files(spark, scratch_dir):
     # Made-up deliveries with one undated record each.
     paths = f"{scratch_dir}/pings", f"{scratch_dir}/quarantine"

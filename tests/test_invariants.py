@@ -17,7 +17,9 @@ from tests.compare import rows_of_spark
 
 @pytest.fixture(scope="module")
 def pings_small(spark, sf_small):
-    return read_pings(spark, sf_small).cache()
+    pings = read_pings(spark, sf_small).cache()
+    yield pings
+    pings.unpersist()
 
 
 REPORTS = {
