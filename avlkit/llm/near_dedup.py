@@ -7,11 +7,10 @@
    with all members. Two to four bands taken together give finer buckets with other
    centres, so that in a large group of loosely alike texts each also meets its nearest.
 3. A byte of each minimum gives a first estimate of the overlap; pairs far below the
-   threshold go. The others are confirmed on the full sets: first the most promising pair
-   of each node, then every pair whose nodes are not yet in one component.
+   threshold go. The most promising pairs of each node are confirmed on the full sets.
 4. Components of the confirmed links, by alternating star steps.
-5. Where a bucket still holds several components, its nodes are dealt into many more fine
-   buckets, and what they bring up between components is confirmed as well.
+5. Where a bucket still holds several components, all its pairs between components are
+   confirmed, and those of many more fine buckets as well.
 6. For the nodes that still share a bucket with another component, an exact search finds
    every link that is left. With all shingles in one order, rare ones first, two sets that
    overlap enough share one of their first few. Most links are known by then, and only
@@ -38,6 +37,7 @@ BANDS, BAND_ROWS = 32, 5  # a pair at 80 % overlap shares no band once in 300,00
 # With one byte of each minimum, the standard error of an estimate is 3.2 points at 80 %.
 MIN_ESTIMATE = 0.64
 MORE_DEALS = 4
+SHARES = 3
 # Ranges of hashes whose shingles are counted together, to tell rare ones from common ones.
 COUNTER_BITS = 20
 
@@ -162,10 +162,17 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_estimate, "a long, b long, estimate double")
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose nodes are not in one component."""
-    found = pairs.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-    return found.where("root_a != root_b").select("a", "b")
+def _best(pairs: DataFrame) -> DataFrame:
+    """The most promising pair (a, b) of each node in each of three random shares of all pairs.
+
+    With three links from each node, a large group of alike texts holds together at once,
+    and most of its pairs need no look at the texts.
+    """
+    share = F.pmod(F.xxhash64("a", "b"), F.lit(SHARES))
+    tops = [F.max(F.when(share == k, F.struct("estimate", "a", "b"))) for k in range(SHARES)]
+    ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    best = ends.groupBy("node").agg(F.array_compact(F.array(*tops)).alias("best")).select(F.explode("best").alias("best"))
+    return best.select("best.a", "best.b").distinct()
 
 
 def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
@@ -310,12 +317,10 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
         found = roots.join(joined.toDF("root", "_root"), "root", "left")
         return stored(found.select("node", F.coalesce("_root", "root").alias("root")), "roots")
 
-    ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
-    best = ends.groupBy("node").agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    roots = linked(active.select("node", "root"), best)
-    roots = linked(roots, _apart(pairs.join(best, ["a", "b"], "left_anti"), roots))
+    roots = linked(active.select("node", "root"), _best(pairs))
     mixed = stored(_in_mixed_buckets(active.drop("root").join(roots, "node")), "mixed")
-    roots = linked(roots, _estimated(_centre_pairs(_finer(mixed, range(1, 1 + MORE_DEALS))), mixed))
+    buckets = _coarse(mixed).unionByName(_finer(mixed, range(1 + MORE_DEALS)))
+    roots = linked(roots, _estimated(_centre_pairs(buckets), mixed))
     mixed = _in_mixed_buckets(mixed.drop("root").join(roots, "node")).select("node", "root")
     first = stored(_first_shingles(stored(texts.join(mixed, "node"), "mixed-texts"), shingle_words, min_percent), "first")
     roots = linked(roots, stored(_all_pairs_apart(first, min_percent), "pairs-apart"))
