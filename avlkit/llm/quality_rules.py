@@ -25,32 +25,50 @@ MAX_LOST_PERCENT = 50
 REPEAT_WINDOW = 3
 
 _SYMBOLS = b"#*$%&|<>"
+# Phrases of notices and calls to act, and the labels of menus, in English, French, German and Spanish.
 _BOILERPLATE = re.compile(
-    rb"all rights reserved|\blicen[sc]ed under\b|\breleased under the\b|\bcopyright (?:\(c\)|\xc2\xa9|\d)|"
-    rb"\bterms (?:of (?:use|service)|and conditions)\b|\bprivacy policy\b|\b(?:use|uses|accept) cookies\b|"
-    rb"\benable javascript\b|\bsubscribe to (?:our|the)\b|\bsign up for\b|\bclick here\b|\bshare (?:this|on)\b",
+    (
+        r"all rights reserved|\blicen[sc]ed under\b|\breleased under the\b|\bcopyright (?:\(c\)|©|\d)|"
+        r"\bterms (?:of (?:use|service)|and conditions)\b|\bprivacy policy\b|\b(?:use|uses|accept) cookies\b|"
+        r"\benable javascript\b|\bsubscribe to (?:our|the)\b|\bsign up for\b|\bclick here\b|\bshare (?:this|on)\b|"
+        r"tous droits réservés|politique de confidentialité|conditions (?:générales|d'utilisation)|cliquez ici|accepte[rz] les cookies|"
+        r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|klicken sie hier|hier klicken|cookies (?:akzeptieren|zustimmen)|"
+        r"todos los derechos reservados|política de privacidad|términos y condiciones|haga clic aquí|aceptar (?:las )?cookies"
+    ).encode(),
     re.IGNORECASE,
 )
 _SEPARATORS = re.compile(rb"\s(?:\||>|\xc2\xbb|\xe2\x80\xba|\xc2\xb7|\xe2\x80\xa2)\s")
 _NAVIGATION = re.compile(
-    rb"(?:home|menu|next|previous|back to top|log ?in|log ?out|sign in|register|search|contact(?: us)?|about(?: us)?|"
-    rb"read more|comments?|older posts|newer posts|skip to content)\W*",
+    (
+        r"(?:home|menu|next|previous|back to top|log ?in|log ?out|sign in|register|search|contact(?: us)?|about(?: us)?|"
+        r"read more|comments?|older posts|newer posts|skip to content|"
+        r"accueil|suivant|précédent|connexion|rechercher?|lire la suite|haut de page|"
+        r"startseite|weiter|zurück|anmelden|suche|kontakt|impressum|weiterlesen|nach oben|"
+        r"inicio|siguiente|anterior|iniciar sesión|buscar|contacto|leer más)\W*"
+    ).encode(),
     re.IGNORECASE,
 )
+_SENTENCE_END = re.compile(rb"(?<=[.!?])\s+")
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def line_fails(line: bytes) -> bool:
-    """Whether a line with at least one word is not prose."""
+    """Whether a line with at least one word is not prose.
+
+    Boilerplate phrases count for their sentences: a line fails if these are more than half
+    of it, however long it is, so prose that mentions such a phrase stays.
+    """
     size = len(line)
     marks = size - len(line.translate(None, b"#*$%&|<>{}[]\\=_~^@/+"))
     shouts = line.count(b"!") + line.count(b"?")
     if 10 * marks > size or shouts > 3 and 3 * shouts > line.count(b" "):
         return True
-    if len(_SEPARATORS.findall(line)) >= 2 or size < 40 and _NAVIGATION.fullmatch(line):
+    if len(_SEPARATORS.findall(line)) >= 2 or _NAVIGATION.fullmatch(line):
         return True
-    return size < 300 and _BOILERPLATE.search(line) is not None
+    if _BOILERPLATE.search(line) is None:
+        return False
+    return 2 * sum(len(part) for part in _SENTENCE_END.split(line) if _BOILERPLATE.search(part)) > size
 
 
 def _repeated_words(block: Block) -> np.ndarray:
