@@ -23,8 +23,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language, and sets lang to it; those without a letter go."""
-    found = language_id.predict(docs, language_id.train(docs))
+    """Keeps documents in a language, and sets lang to it; those without a letter go.
+
+    The languages are learned from the documents that have a lang. Without any, there is
+    nothing to tell apart, and lang stays null.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language_id.predict(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
