@@ -4,10 +4,11 @@ The pages of a site are merged into one style tree: the elements on the way to a
 text, by tag and class, are a branch. Over all pages of the site, a branch whose blocks
 always say the same has a content entropy near zero. That marks menus, notices and footers
 however they are tagged, and such branches are cut from each page. Branches that the
-markup itself declares as navigation, forms, adverts or comments go in any case, and a page
-that marks its article keeps nothing beside it. A class or id alone is a weaker sign, as
-layout wrappers have such names too: it drops nothing that holds the page's article,
-heading or most of its text.
+markup itself declares as navigation, adverts or comments go in any case, and where a site's
+marked articles hold most of its text, nothing beside them stays. A form, a class or an id is a
+weaker sign, as layout wrappers are forms or have such names too: it drops nothing that
+holds the page's article, heading or most of its text. The header of an article is its
+heading; any other header is the site's.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from avlkit.llm.tables import stored
 
-# A branch is judged once this many different pages of the site have it.
-MIN_PAGES = 10
+# A branch with more than this share of its pages' text is never boilerplate: on a small site, two pages may tell one story.
+MAIN_SHARE = 0.5
+# Stands among the branches of a site for all that its pages mark as articles.
+ARTICLES = ""
 # Entropy of a branch's blocks as a share of the highest possible.
 MIN_IMPORTANCE = 0.1
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|$)|<[!?][^>]*(?:>|$)|"
-    r"""<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""",
+    r"""<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)(?:>|$)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
@@ -40,7 +43,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_NOT_TEXT = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "template", "svg", "canvas", "object", "audio", "video", "menu", "dialog"}
+_NOT_TEXT = {"head", "nav", "footer", "aside", "button", "select", "template", "svg", "canvas", "object", "audio", "video", "menu", "dialog"}
 _NOT_TEXT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|"
     r"side-?bar|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|comments?|disqus|replies|respond|share|sharing|social|related|widget|pagination|pager|search|login|"
@@ -71,6 +74,13 @@ class TextBlock:
     article: bool
 
 
+def main_text(html: str, cut: set[str]) -> str:
+    """The text of a page without the branches to cut. A marked article stands alone, unless cut holds ARTICLES."""
+    found = [block for block in text_blocks(html) if block.branch not in cut]
+    marked = [block for block in found if block.article and ARTICLES not in cut]
+    return "\n".join(block.text for block in marked or found)
+
+
 def text_blocks(html: str) -> list[TextBlock]:
     """The blocks of text of a page in order, without those that the markup declares to be something else."""
     found, spared = _parse(html, set())
@@ -154,11 +164,11 @@ def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
         above = stack[-1]
         article = above.article or tag in ("article", "main") or names.get("role") in ("main", "article")
         by_name = tag not in ("html", "body", "article", "main")
-        declared = above.declared or tag in _NOT_TEXT or "hidden" in names or names.get("aria-hidden") == "true" or (
+        declared = above.declared or tag in _NOT_TEXT or tag == "header" and not above.article or "hidden" in names or names.get("aria-hidden") == "true" or (
             by_name and _NOT_TEXT_NAMES.search(names.get("role", "")) is not None
         )
         named = above.named
-        if by_name and not declared and _is_named_not_text(f"{names.get('class', '')} {names.get('id', '')}"):
+        if by_name and not declared and (tag == "form" or _is_named_not_text(f"{names.get('class', '')} {names.get('id', '')}")):
             named += (len(sizes),)
             sizes.append(0)
         if not declared and (tag in ("article", "main", "h1") or names.get("role") in ("main", "article")):
@@ -167,8 +177,6 @@ def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
         branch = above.branch if tag in _INLINE else f"{above.branch}/{tag}" + "".join(f".{n}" for n in sorted(names.get("class", "").split()))
         stack.append(Element(tag, branch, declared, named, dropped, article))
     end_block()
-    if any(block.article for block in found):
-        found = [block for block in found if block.article]
     return found, holders | {number for number, size in enumerate(sizes) if 2 * size > whole}
 
 
@@ -179,6 +187,8 @@ def _site() -> Column:
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Merges the style trees of each site's pages: (site, branches), the branches to cut.
 
+    ARTICLES is among them where a site's marked articles are not the bulk of its text, as
+    where only teasers are marked.
     Equal pages of a site count once, so copies of an article do not make it boilerplate.
     """
 
@@ -187,19 +197,25 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for site, html in zip(batch["site"], batch["html"], strict=True):
                 by_branch: dict[str, list[str]] = {}
-                for block in text_blocks(html):
+                found = text_blocks(html)
+                for block in found:
                     by_branch.setdefault(block.branch, []).append(block.text)
                 page = "\n".join(text for texts in by_branch.values() for text in texts)
-                rows += [(site, branch, "\n".join(texts), page) for branch, texts in by_branch.items()]
-            yield pd.DataFrame(rows, columns=["site", "branch", "content", "page"])
+                marked = sum(len(block.text) for block in found if block.article)
+                if marked:
+                    rows.append((site, ARTICLES, page, page, marked / len(page)))
+                rows += [(site, branch, "\n".join(texts), page, sum(map(len, texts)) / len(page)) for branch, texts in by_branch.items()]
+            yield pd.DataFrame(rows, columns=["site", "branch", "content", "page", "share"])
 
     source = pages.where("html is not null").select(_site(), "html")
-    found = source.mapInPandas(branches, "site string, branch string, content string, page string")
-    found = found.select("site", "branch", F.xxhash64("content").alias("content"), F.xxhash64("page").alias("page")).distinct()
-    contents = found.groupBy("site", "branch", "content").agg(F.count("*").alias("n"))
-    tree = contents.groupBy("site", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weight"))
+    found = source.mapInPandas(branches, "site string, branch string, content string, page string, share double")
+    found = found.select("site", "branch", F.xxhash64("content").alias("content"), F.xxhash64("page").alias("page"), "share").distinct()
+    contents = found.groupBy("site", "branch", "content").agg(F.count("*").alias("n"), F.sum("share").alias("share"))
+    tree = contents.groupBy("site", "branch").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weight"), (F.sum("share") / F.sum("n")).alias("share"))
     importance = (F.log("pages") - F.col("weight") / F.col("pages")) / F.log("pages")
-    low = tree.where((F.col("pages") >= MIN_PAGES) & (importance < MIN_IMPORTANCE))
+    repeated = (F.col("branch") != ARTICLES) & F.when(F.col("pages") > 1, importance < MIN_IMPORTANCE)
+    low = tree.where((F.col("share") <= MAIN_SHARE) & ((F.col("branch") == ARTICLES) | repeated))
     return low.groupBy("site").agg(F.collect_set("branch").alias("branches"))
 
 
@@ -220,7 +236,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, branches in zip(batch["html"], batch["_branches"], strict=True):
                 gone = set() if branches is None else set(branches)
-                texts.append("\n".join(b.text for b in text_blocks(html or "") if b.branch not in gone))
+                texts.append(main_text(html or "", gone))
             yield batch.drop(columns="_branches").assign(text=texts, n_chars=[len(t) for t in texts])
 
     return joined.mapInPandas(extract, schema)

@@ -1,10 +1,11 @@
-"""Line rules and the language stage on texts made up for the tests."""
+"""Line rules, page texts and the language stage on texts made up for the tests."""
 
 from __future__ import annotations
 
 import pytest
 
 import corpus_pipeline
+from avlkit.llm.html_text import extract_text
 from avlkit.llm.quality_rules import line_fails
 
 PROSE = "The bus came late because of the snow, and nobody at the stop knew when the next one would be there. "
@@ -33,3 +34,24 @@ def test_documents_without_any_label_stay(spark):
     rows = [(1, PROSE, None, "a", 10), (2, "12 34", None, "a", 5), (3, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_page_texts_whatever_the_markup_around_them(spark):
+    story = "<p>" + PROSE * 2 + "</p>"
+    menu = "<div class='x1'>Start Routes Fares Help</div>"
+    pages = [
+        ("form", f"<body><form action='/'>{story}<input name='q'></form></body>", (PROSE * 2).strip()),
+        ("teaser", f"<article><p>Read on.</p></article><div>{story}</div>", "Read on.\n" + (PROSE * 2).strip()),
+        ("heading", f"<header>Site</header><article><header><h1>Snow</h1></header>{story}</article>", "Snow\n" + (PROSE * 2).strip()),
+        ("quote", f"<div title=\"it's>{story}</div>", (PROSE * 2).strip()),
+        ("small", f"{menu}<div>First story. {PROSE}</div>", f"First story. {PROSE}".strip()),
+        ("small", f"{menu}<div>Second story. {PROSE}</div>", f"Second story. {PROSE}".strip()),
+        ("long", "<p>" + PROSE * 5000 + "</p>", (PROSE * 5000).strip()),
+        ("none", None, ""),
+    ]
+    rows = [(i, f"http://{site}.example/{i}", html, "clash") for i, (site, html, _) in enumerate(pages)]
+    table = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string, text string")
+    found = extract_text(table).collect()
+    assert len(found) == len(rows) + 1
+    assert {r.page_id: r.text for r in found} == {i: text for i, (_, _, text) in enumerate(pages)}
+    assert extract_text(table.where("false")).collect() == []

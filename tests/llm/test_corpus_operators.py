@@ -264,7 +264,7 @@ def test_pages_lose_what_their_site_repeats(spark):
 
 def test_layout_names_do_not_drop_the_article():
     def texts(html):
-        return [b.text for b in html_text.text_blocks(html)]
+        return html_text.main_text(html, set()).split("\n")
 
     story = "<p>A story of some length, told in one paragraph.</p>"
     aside = "<div class='sidebar'>Links</div>"
