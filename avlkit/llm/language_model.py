@@ -18,11 +18,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -34,10 +35,12 @@ BLOCK_BYTES = 4 << 20
 # The words that stand before and after each text.
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
-_PAIR = np.dtype([("key", "<u8"), ("count", "<u4")])
+# Counts beyond 16 million are rounded in the stored pairs, by less than a ten-millionth.
+_PAIR = np.dtype([("key", "<u8"), ("count", "<f4")])
 _WORD = np.dtype([("key", "<u8"), ("count", "<u8"), ("before", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
-_TRIPLE = np.dtype([("first", "<u8"), ("second", "<u8"), ("count", "<u4")])
-_STATISTICS = ["pairs", "pairs_1", "pairs_2", "pairs_3", "pairs_4", "tokens", "words", "before_1", "before_2", "before_3", "before_4"]
+_TRIPLE = np.dtype([("first", "<u8"), ("second", "<u8"), ("count", "<u4")])  # within one block of text
+_TRIPLE_SUM = np.dtype([("first", "<u8"), ("second", "<u8"), ("count", "<u8")])
+_STATISTICS = ["files", "pairs", "pairs_1", "pairs_2", "pairs_3", "pairs_4", "tokens", "words", "before_1", "before_2", "before_3", "before_4"]
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +95,11 @@ def _merge(rows: np.ndarray, *keys: str) -> np.ndarray:
     return merged
 
 
+def _merge_triples(blocks_of_rows: list[np.ndarray]) -> np.ndarray:
+    """Adds up the counts of pairs from many blocks; their sums need 64 bits."""
+    return _merge(np.concatenate(blocks_of_rows).astype(_TRIPLE_SUM), "first", "second")
+
+
 def _counts_of_counts(values: np.ndarray) -> list[int]:
     return [int((values == n).sum()) for n in (1, 2, 3, 4)]
 
@@ -106,6 +114,14 @@ def _write(folder: str, name: str, rows: np.ndarray) -> None:
     store.move(draft, f"{path}/{name}")
 
 
+def _full_address(spark: SparkSession, folder: str) -> str:
+    """The folder with the file system that Spark finds it in, as pyarrow names it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme, rest = full.split(":", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest.removeprefix('//')}"
+
+
 def _row(part: int, statistics: dict[str, int]) -> dict[str, pa.Array]:
     return {"part": pa.array([part], pa.int32()), "rows": pa.array([None], pa.binary())} | {
         name: pa.array([statistics.get(name, 0)], pa.int64()) for name in _STATISTICS
@@ -128,7 +144,7 @@ class Model:
 def train(docs: DataFrame) -> Model:
     """Counts all texts; a null text is an empty one, which counts as an end alone."""
     folder = fresh_subdir(docs.sparkSession, "language-model")
-    folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+    folder = _full_address(docs.sparkSession, folder)
     parts = 2 * docs.select("text").rdd.getNumPartitions()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +157,7 @@ def train(docs: DataFrame) -> Model:
 
     def merge_pairs(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        rows = _merge(np.concatenate([np.frombuffer(x.as_buffer(), _TRIPLE) for x in group["rows"]]), "first", "second")
+        rows = _merge_triples([np.frombuffer(x.as_buffer(), _TRIPLE) for x in group["rows"]])
         _write(folder, f"pairs-{part}", _pair_rows(rows))
         words = np.zeros(2 * len(rows), _WORD)
         after, before = words[: len(rows)], words[len(rows) :]
@@ -149,7 +165,7 @@ def train(docs: DataFrame) -> Model:
         before["key"] = rows["first"]
         before["once"], before["twice"], before["more"] = rows["count"] == 1, rows["count"] == 2, rows["count"] > 2
         ones = _counts_of_counts(rows["count"])
-        totals = _row(-1, {"pairs": len(rows)} | {f"pairs_{n}": c for n, c in enumerate(ones, 1)})
+        totals = _row(-1, {"files": 1, "pairs": len(rows)} | {f"pairs_{n}": c for n, c in enumerate(ones, 1)})
         dealt = _deal(_merge(words, "key"), "key", parts)
         empty = {name: pa.nulls(dealt.num_rows, pa.int64()) for name in _STATISTICS}
         return pa.concat_tables([pa.table(totals), pa.table({"part": dealt["part"], "rows": dealt["rows"]} | empty)])
@@ -160,7 +176,7 @@ def train(docs: DataFrame) -> Model:
         _write(folder, f"words-{part}", words)
         seen = words[words["count"] > 0]
         before = {f"before_{n}": c for n, c in enumerate(_counts_of_counts(seen["before"]), 1)}
-        return pa.table(_row(part, {"tokens": int(seen["count"].sum()), "words": len(seen)} | before))
+        return pa.table(_row(part, {"files": 1, "tokens": int(seen["count"].sum()), "words": len(seen)} | before))
 
     counted = docs.select("text").mapInArrow(count, _DEALT).groupBy("part").applyInArrow(merge_pairs, _MERGED)
     counted = stored(counted, "pair-counts")
@@ -189,6 +205,9 @@ class Scorer:
         if not isinstance(self.store, fs.LocalFileSystem):
             self.copies = tempfile.TemporaryDirectory(prefix="language-model-")  # goes with the worker
         names = {f.base_name for f in self.store.get_file_info(fs.FileSelector(self.path, allow_not_found=True))}
+        expected = {f"{kind}-{i}" for kind in ("pairs", "words") for i in range(model.parts)}
+        if len(names & expected) != s["files"]:
+            raise FileNotFoundError(f"{model.folder} holds {len(names & expected)} of the model's {s['files']} files")
         self.pairs = [self._map(f"pairs-{i}", _PAIR, names) for i in range(model.parts)]
         self.words = [self._map(f"words-{i}", _WORD, names) for i in range(model.parts)]
         self.pair_discounts = _discounts(*(s[f"pairs_{n}"] for n in (1, 2, 3, 4)))
@@ -246,6 +265,12 @@ class Scorer:
         return {"n_tokens": np.diff(bounds)} | {name: np.add.reduceat(values, bounds[:-1]) for name, values in found.items()}
 
 
+@lru_cache(maxsize=1)
+def _scorer(folder: str, parts: int, statistics: tuple[tuple[str, int], ...]) -> Scorer:
+    """A worker that scores several partitions maps or copies the model once."""
+    return Scorer(Model(folder, parts, dict(statistics)))
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Adds n_tokens, n_known, base_score and score to each row, in place of columns of these names.
 
@@ -257,7 +282,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     docs = docs.drop(*added)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = _scorer(model.folder, model.parts, tuple(model.statistics.items()))
         for batch in batches:
             for block in blocks(batch):
                 rows, found = batch.slice(block.first_row, block.rows), scorer.score(block)
