@@ -1,6 +1,6 @@
 """Minutes from journey start to arrival at each stop: learned from earlier runs, predicted for later ones.
 
-The model has two small lookup tables, both fitted in one aggregation each:
+The model has two small lookup tables, each fitted in one pass over the labels:
 
 * ``stops``: the mean minutes to a stop per (line, direction, stop), with fallbacks
   to (line, stop), to the stop and to all training labels;
@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from avlkit.config import BASELINE_CUTOFF, SERVICE_ZONE
+from avlkit.config import BASELINE_CUTOFF, SERVICE_ZONE, shared_dir
 from avlkit.functions.localtime import local_hour_of
 from avlkit.operators.journeys import RUN, run_stop_rows
 
@@ -43,20 +43,14 @@ def arrival_labels(pings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
 
 
 def _stop_means(labels: DataFrame) -> DataFrame:
-    parts = []
-    for level, keys in enumerate(LEVELS):
-        mean = F.avg("actual_minutes").alias("minutes")
-        grouped = labels.groupBy(*keys).agg(mean) if keys else labels.agg(mean)
-        parts.append(grouped.select(
-            F.lit(level).alias("level"),
-            *[(F.col(c) if c in keys else F.lit(None)).cast(t).alias(c)
-              for c, t in (("line_id", "string"), ("direction", "int"), ("stop_id", "int"))],
-            "minutes",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Mean minutes per group of every level, rolled up from the sums of the finest one."""
+    finest = labels.groupBy(*LEVELS[0]).agg(F.sum("actual_minutes").alias("_s"), F.count("actual_minutes").alias("_n"))
+    # Each level drops the last of these columns, which sets one more bit of the grouping's number.
+    return (
+        finest.rollup("stop_id", "line_id", "direction")
+        .agg(F.log2(F.grouping_id() + 1).cast("int").alias("level"), (F.sum("_s") / F.sum("_n")).alias("minutes"))
+        .select("level", "line_id", "direction", "stop_id", "minutes")
+    )
 
 
 def _with_base(labels: DataFrame, stops: DataFrame) -> DataFrame:
@@ -105,9 +99,11 @@ def eta_model(pings: DataFrame, model_path: str, cutoff: dt.date = BASELINE_CUTO
               zone: str = SERVICE_ZONE) -> DataFrame:
     """Fit on runs before ``cutoff``, save the model under ``model_path``, predict runs from the cutoff on.
 
-    Only runs with a known line are predicted.
+    Only runs with a known line are predicted. The labels are stored in the shared folder, as
+    fitting and predicting read them several times and the pings only once.
     """
-    labels = arrival_labels(pings, zone)
+    shared_dir(pings.sparkSession)
+    labels = arrival_labels(pings, zone).checkpoint()
     before = F.col("time_frame") < F.lit(cutoff)
     stops_path, hours_path = f"{model_path}/stops", f"{model_path}/hours"
     fit_stop_eta(labels.filter(before), stops_path, hours_path)
