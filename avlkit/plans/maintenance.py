@@ -1,8 +1,7 @@
 """Keeping stored tables current as new deliveries arrive.
 
-``merge_new_pings`` inserts only ping rows the table does not hold yet; it compares
-a delivery only with stored rows of the delivery's time range, which the Parquet scan
-selects from row-group statistics because stored files are written sorted by time.
+``merge_new_pings`` inserts only ping rows the table does not hold yet; the table is
+stored by local date, and a delivery is compared only with the dates it holds.
 ``upsert_stop_arrivals`` maintains a keyed table of stop arrivals with the earliest
 arrival winning, touching only the local dates of the delivery. Both are idempotent:
 merging a delivery a second time changes nothing.
@@ -12,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from avlkit.config import SERVICE_ZONE, shared_dir
 from avlkit.functions.localtime import local_date_of
-from avlkit.schema import PING_COLUMNS
+from avlkit.schema import PING_COLUMNS, PING_SCHEMA
+
+DATED_PINGS = T.StructType([*PING_SCHEMA, T.StructField("local_date", T.DateType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -32,37 +34,38 @@ def _same_row(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def _time_range(df: DataFrame) -> tuple[int | None, int | None]:
-    row = df.agg(F.min("ts_us"), F.max("ts_us")).first()
-    return row[0], row[1]
+def _dates_of(rows: DataFrame) -> list[int | None]:
+    """The rows' local dates as days since 1970, which also hold dates that Python's calendar cannot."""
+    return [r.day for r in rows.select(F.unix_date("local_date").alias("day")).distinct().collect()]
 
 
-def _stored_in_range(spark: SparkSession, path: str, lo: int | None, hi: int | None) -> DataFrame:
-    stored = spark.read.parquet(path)
-    if lo is None:
-        return stored.filter(F.col("ts_us").isNull())
-    return stored.filter(F.col("ts_us").between(lo, hi) | F.col("ts_us").isNull())
+def _stored_on(spark: SparkSession, path: str, days: list[int | None]) -> DataFrame:
+    """Stored pings of the given local dates; folders of other dates are not read."""
+    day = F.unix_date("local_date")
+    known = day.isin([d for d in days if d is not None])
+    stored = spark.read.schema(DATED_PINGS).parquet(path)
+    return stored.filter(known | day.isNull() if None in days else known)
 
 
-def merge_new_pings(table_path: str, delivery: DataFrame) -> int:
+def merge_new_pings(table_path: str, delivery: DataFrame, zone: str = SERVICE_ZONE) -> int:
     """Insert the delivery's distinct rows that the stored table does not hold; return how many.
 
     Rows compare on all fifteen columns with null equal to null. Stored rows are never
-    changed or removed, so the table always holds each distinct row once.
+    changed or removed, so the table always holds each distinct row once. It is stored by
+    local date in ``zone``, and only the delivery's own dates are compared: a single late
+    row adds its date, not all dates since.
     """
     spark = delivery.sparkSession
-    distinct = delivery.select(*PING_COLUMNS).distinct()
-    if _exists(spark, table_path):
-        lo, hi = _time_range(distinct)
-        stored = _stored_in_range(spark, table_path, lo, hi)
-        new = distinct.join(stored, _same_row(distinct, stored, PING_COLUMNS), "left_anti")
-    else:
-        new = distinct
     shared_dir(spark)
+    new = delivery.select(*PING_COLUMNS).distinct().withColumn("local_date", local_date_of("ts_us", zone))
+    if _exists(spark, table_path):
+        new = new.checkpoint(eager=True)
+        stored = _stored_on(spark, table_path, _dates_of(new))
+        new = new.join(stored, _same_row(new, stored, DATED_PINGS.names), "left_anti")
     new = new.checkpoint(eager=True)
     inserted = new.count()
     if inserted:
-        new.sortWithinPartitions("ts_us").write.mode("append").parquet(table_path)
+        new.sortWithinPartitions("local_date", "ts_us").write.mode("append").partitionBy("local_date").parquet(table_path)
     return inserted
 
 
@@ -100,18 +103,18 @@ def upsert_stop_arrivals(table_root: str, delivery: DataFrame, zone: str = SERVI
     seen_path, arrivals_path = f"{table_root}/seen", f"{table_root}/arrivals"
     rows = _arrival_rows(delivery, zone)
     shared_dir(spark)
-    dates = [r.local_date for r in rows.select("local_date").distinct().collect()]
-    if not dates:
+    days = _dates_of(rows)
+    if not days:
         return 0
     if _exists(spark, seen_path):
-        stored = spark.read.parquet(seen_path).filter(F.col("local_date").isin(dates))
-        rows = rows.join(stored, _same_row(rows, stored, [*PING_COLUMNS, "local_date"]), "left_anti")
+        stored = _stored_on(spark, seen_path, days)
+        rows = rows.join(stored, _same_row(rows, stored, DATED_PINGS.names), "left_anti")
     rows = rows.checkpoint(eager=True)
     added = rows.count()
     if added:
         rows.sortWithinPartitions("local_date", "ts_us").write.mode("append") \
             .partitionBy("local_date").parquet(seen_path)
-    touched = spark.read.parquet(seen_path).filter(F.col("local_date").isin(dates))
+    touched = _stored_on(spark, seen_path, days)
     merged = _arrival_aggregate(touched).select(
         *ARRIVAL_KEY, F.col("_first.line_id").alias("line_id"), F.col("_first.ts_us").alias("first_us"),
         "last_us", "pings",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from avlkit.functions.localtime import add_local_time
 from avlkit.plans.maintenance import merge_new_pings, read_stop_arrivals, upsert_stop_arrivals
-from avlkit.schema import PING_COLUMNS
+from avlkit.schema import PING_COLUMNS, PING_SCHEMA
 from avlkit.tables import read_pings
 
 
@@ -30,6 +30,22 @@ def test_merge_new_pings(spark, sf_small, scratch_dir):
     assert stored.exceptAll(distinct).count() == 0 and distinct.exceptAll(stored).count() == 0
 
 
+def test_deliveries_with_any_time_are_merged_by_date(spark, scratch_dir):
+    # Made-up reports: usual times, none at all, before 1970, and far beyond the year 9999.
+    day = 86_400_000_000
+    times = [15_700 * day, 15_700 * day + 1, 15_701 * day, None, -5 * day, 4_000_000 * day]
+    schema = PING_SCHEMA
+    rows = [tuple(t if f.name == "ts_us" else 1 if f.name == "at_stop" else 7 if f.name in ("vehicle_journey_id", "stop_id") else None
+                  for f in schema) for t in times]
+    table, arrivals = f"{scratch_dir}/pings", f"{scratch_dir}/arrivals"
+    assert merge_new_pings(table, spark.createDataFrame(rows[:1] * 2, schema)) == 1
+    assert merge_new_pings(table, spark.createDataFrame(rows, schema)) == 5
+    assert merge_new_pings(table, spark.createDataFrame(rows, schema)) == 0
+    assert merge_new_pings(table, spark.createDataFrame([], schema)) == 0
+    assert upsert_stop_arrivals(arrivals, spark.createDataFrame(rows, schema)) == 6
+    assert upsert_stop_arrivals(arrivals, spark.createDataFrame(rows, schema)) == 0
+
+
 def _expected_arrivals(pings):
     rows = (
         add_local_time(pings)
