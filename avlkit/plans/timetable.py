@@ -7,7 +7,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from avlkit.operators import next_buses, timetable
+from avlkit.operators import network, next_buses, timetable
 from avlkit.plans.common import R, pings
 from avlkit.tables import read_table
 
@@ -120,3 +120,7 @@ SELECT stop_id, from_line, to_line, to_direction, count(*) AS planned, count(a +
 
 def revise_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timetable.revise_timetable(read_table(spark, tables_dir, "timetable"), pings(spark, tables_dir), R.zone)
+
+
+def stop_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.stop_importance(read_table(spark, tables_dir, "timetable"))
