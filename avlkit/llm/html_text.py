@@ -1,14 +1,22 @@
 """The main text of web pages, with the help of what each site's pages have in common.
 
-The pages of a site are merged into one style tree: the elements on the way to a block of
-text, by tag and class, are a branch. Over all pages of the site, a branch whose blocks
-always say the same has a content entropy near zero. That marks menus, notices and footers
-however they are tagged, and such branches are cut from each page. Branches that the
-markup itself declares as navigation, adverts or comments go in any case, and where a site's
-marked articles hold most of its text, nothing beside them stays. A form, a class or an id is a
-weaker sign, as layout wrappers are forms or have such names too: it drops nothing that
-holds the page's article, heading or most of its text. The header of an article is its
-heading; any other header is the site's.
+The pages of a site are merged into one style tree. Its branches are the elements on the
+way to a block of text, told apart by tag and class. Two things make a branch important:
+
+* Content: the entropy of the text directly in it, over all pages of the site. A menu or
+  notice that always says the same has none.
+* Layout: the entropy of the order in which its parts hold the page's text. An article has
+  other paragraphs on each page; a footer is always built alike.
+
+The importance of a branch is the mean over all that lies below it, by amount of text, with
+layout counting for less than content. So a footer goes as a whole, also if one small part of
+it changes. Whatever the markup calls it, a branch of low importance is cut from each page.
+
+Branches that the markup itself declares as navigation, adverts or comments go in any case,
+and where a site's marked articles hold most of its text, nothing beside them stays. A form,
+a class or an id is a weaker sign, as layout wrappers are forms or have such names too: it
+drops nothing that holds the page's article, heading or most of its text. The header of an
+article is its heading; any other header is the site's.
 """
 
 from __future__ import annotations
@@ -16,7 +24,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,10 +38,16 @@ from avlkit.llm.tables import stored
 
 # A branch with more than this share of its pages' text is never boilerplate: on a small site, two pages may tell one story.
 MAIN_SHARE = 0.5
-# Stands among the branches of a site for all that its pages mark as articles.
-ARTICLES = ""
-# Entropy of a branch's blocks as a share of the highest possible.
+# Branches of lower importance are cut; the highest possible is 1.
 MIN_IMPORTANCE = 0.1
+# Weight of a branch's own layout against its text, and how it fades with each level further down.
+LAYOUT_WEIGHT, LAYOUT_FADES = 0.1, 0.9
+# Elements nested deeper count to the branch at this depth, as browsers stop nesting there too.
+MAX_DEPTH = 512
+# Numbers that stand among a site's branches for all that its pages mark as articles, and for the page itself.
+ARTICLES, PAGE = 0, 1
+# Stands among the parts of a branch for text directly in it.
+TEXT = 0
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|$)|<[!?][^>]*(?:>|$)|"
@@ -60,7 +77,7 @@ _SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body
 @dataclass(slots=True)
 class Element:
     tag: str
-    branch: str
+    path: tuple[int, ...]  # the branches around, from the page to its own
     declared: bool  # not text by its tag, role or attributes, or within such an element
     named: tuple[int, ...]  # the numbers of the elements around, itself included, that are not text by name
     dropped: bool
@@ -69,14 +86,14 @@ class Element:
 
 @dataclass(slots=True)
 class TextBlock:
-    branch: str
+    path: tuple[int, ...]
     text: str
     article: bool
 
 
-def main_text(html: str, cut: set[str]) -> str:
+def main_text(html: str, cut: set[int]) -> str:
     """The text of a page without the branches to cut. A marked article stands alone, unless cut holds ARTICLES."""
-    found = [block for block in text_blocks(html) if block.branch not in cut]
+    found = [block for block in text_blocks(html) if cut.isdisjoint(block.path)]
     marked = [block for block in found if block.article and ARTICLES not in cut]
     return "\n".join(block.text for block in marked or found)
 
@@ -87,6 +104,15 @@ def text_blocks(html: str) -> list[TextBlock]:
     return _parse(html, spared)[0] if spared else found
 
 
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(1 << 16)
+def _branch(above: int, tag: str, classes: str) -> int:
+    return _number(f"{above} {tag} {classes}")
+
+
 def _is_named_not_text(names: str) -> bool:
     return _NOT_TEXT_NAMES.search(names) is not None and _NOT_TEXT_NAMES.search(_SAYS_WITH.sub("", names)) is not None
 
@@ -96,7 +122,7 @@ def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
 
     Elements with such names are numbered in page order; those in spared are kept.
     """
-    stack = [Element("", "", False, (), False, False)]
+    stack = [Element("", (PAGE,), False, (), False, False)]
     found: list[TextBlock] = []
     parts: list[str] = []
     sizes: list[int] = []
@@ -119,7 +145,7 @@ def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
             parts.clear()
             if text:
                 owner = next(e for e in reversed(stack) if e.tag not in _INLINE)
-                found.append(TextBlock(owner.branch, text, owner.article))
+                found.append(TextBlock(owner.path, text, owner.article))
 
     def leave(depth: int) -> None:
         if any(e.tag not in _INLINE for e in stack[depth:]):
@@ -174,8 +200,10 @@ def _parse(html: str, spared: set[int]) -> tuple[list[TextBlock], set[int]]:
         if not declared and (tag in ("article", "main", "h1") or names.get("role") in ("main", "article")):
             holders.update(named)
         dropped = declared or not spared.issuperset(named)
-        branch = above.branch if tag in _INLINE else f"{above.branch}/{tag}" + "".join(f".{n}" for n in sorted(names.get("class", "").split()))
-        stack.append(Element(tag, branch, declared, named, dropped, article))
+        path = above.path
+        if tag not in _INLINE and len(path) < MAX_DEPTH:
+            path += (_branch(path[-1], tag, " ".join(sorted(names.get("class", "").split()))),)
+        stack.append(Element(tag, path, declared, named, dropped, article))
     end_block()
     return found, holders | {number for number, size in enumerate(sizes) if 2 * size > whole}
 
@@ -184,39 +212,71 @@ def _site() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")).alias("site")
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Merges the style trees of each site's pages: (site, branches), the branches to cut.
+def _page_tree(html: str) -> list[tuple[list[int], bool, int, int, float]]:
+    """A page's part in the style tree of its site: (path, layout, value, page, share).
 
-    ARTICLES is among them where a site's marked articles are not the bulk of its text, as
-    where only teasers are marked.
-    Equal pages of a site count once, so copies of an article do not make it boilerplate.
+    Each branch has a row for its layout, and one for its own text if it has any. The value
+    is equal on pages where these are equal, page on pages with equal text; share is the
+    part of the page's text that the row is about.
+    """
+    blocks = text_blocks(html)
+    parts: dict[int, list[int]] = {}
+    sizes: dict[int, int] = {}
+    paths: dict[int, tuple[int, ...]] = {}
+    texts: dict[int, list[str]] = {}
+    for block in blocks:
+        for depth, (branch, part) in enumerate(pairwise((*block.path, TEXT)), 1):
+            if branch not in paths:
+                paths[branch], parts[branch], sizes[branch] = block.path[:depth], [], 0
+            parts[branch].append(part)
+            sizes[branch] += len(block.text)
+        texts.setdefault(block.path[-1], []).append(block.text)
+    whole = sum(len(block.text) for block in blocks)
+    page = _number("\n".join(block.text for block in blocks))
+    rows = [(list(paths[b]), True, _number(str(parts[b])), page, sizes[b] / whole) for b in paths]
+    rows += [(list(paths[b]), False, _number("\n".join(own)), page, sum(map(len, own)) / whole) for b, own in texts.items()]
+    marked = sum(len(block.text) for block in blocks if block.article)
+    return rows + [([ARTICLES], True, page, page, marked / whole)] if marked else rows
+
+
+def branch_importance(pages: DataFrame) -> DataFrame:
+    """The style trees of all sites: (site, branch, importance, share).
+
+    Importance lies between 0 and 1; share is the part of its pages' text that a branch
+    holds. Equal pages of a site count once, so copies of an article do not make it
+    boilerplate. What a single page has is important.
     """
 
-    def branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for site, html in zip(batch["site"], batch["html"], strict=True):
-                by_branch: dict[str, list[str]] = {}
-                found = text_blocks(html)
-                for block in found:
-                    by_branch.setdefault(block.branch, []).append(block.text)
-                page = "\n".join(text for texts in by_branch.values() for text in texts)
-                marked = sum(len(block.text) for block in found if block.article)
-                if marked:
-                    rows.append((site, ARTICLES, page, page, marked / len(page)))
-                rows += [(site, branch, "\n".join(texts), page, sum(map(len, texts)) / len(page)) for branch, texts in by_branch.items()]
-            yield pd.DataFrame(rows, columns=["site", "branch", "content", "page", "share"])
+            rows = [(site, *row) for site, html in zip(batch["site"], batch["html"], strict=True) for row in _page_tree(html)]
+            yield pd.DataFrame(rows, columns=["site", "path", "layout", "value", "page", "share"])
 
     source = pages.where("html is not null").select(_site(), "html")
-    found = source.mapInPandas(branches, "site string, branch string, content string, page string, share double")
-    found = found.select("site", "branch", F.xxhash64("content").alias("content"), F.xxhash64("page").alias("page"), "share").distinct()
-    contents = found.groupBy("site", "branch", "content").agg(F.count("*").alias("n"), F.sum("share").alias("share"))
-    tree = contents.groupBy("site", "branch").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weight"), (F.sum("share") / F.sum("n")).alias("share"))
-    importance = (F.log("pages") - F.col("weight") / F.col("pages")) / F.log("pages")
-    repeated = (F.col("branch") != ARTICLES) & F.when(F.col("pages") > 1, importance < MIN_IMPORTANCE)
-    low = tree.where((F.col("share") <= MAIN_SHARE) & ((F.col("branch") == ARTICLES) | repeated))
-    return low.groupBy("site").agg(F.collect_set("branch").alias("branches"))
+    found = source.mapInPandas(trees, "site string, path array<long>, layout boolean, value long, page long, share double").distinct()
+    values = found.groupBy("site", "path", "layout", "value").agg(F.count("*").alias("n"), F.sum("share").alias("size"))
+    nodes = values.groupBy("site", "path", "layout").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"), F.sum("size").alias("size")
+    )
+    entropy = (F.log("pages") - F.col("repeats") / F.col("pages")) / F.log("pages")
+    nodes = nodes.withColumn("own", F.when(F.col("pages") > 1, F.greatest(entropy, F.lit(0.0))).otherwise(1.0))
+    below = nodes.select("*", F.posexplode("path").alias("at", "branch")).withColumn("levels", F.size("path") - 1 - F.col("at"))
+    weight = F.col("size") * F.when(F.col("layout"), LAYOUT_WEIGHT * F.pow(F.lit(LAYOUT_FADES), "levels")).otherwise(1.0)
+    return below.groupBy("site", "branch").agg(
+        (F.sum(weight * F.col("own")) / F.sum(weight)).alias("importance"),
+        F.max(F.when(F.col("layout") & (F.col("levels") == 0), F.col("size") / F.col("pages"))).alias("share"),
+    )
+
+
+def unimportant_branches(pages: DataFrame) -> DataFrame:
+    """The branches to cut from the pages of each site that has any: (site, branches).
+
+    ARTICLES is among them where a site's marked articles are not the bulk of its text, as
+    where only teasers are marked.
+    """
+    low = (F.col("branch") == ARTICLES) | (F.col("importance") < MIN_IMPORTANCE)
+    cut = branch_importance(pages).where(low & (F.col("share") <= MAIN_SHARE))
+    return cut.groupBy("site").agg(F.collect_set("branch").alias("branches"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from avlkit.llm.html_text import extract_text
+from avlkit.llm.html_text import branch_importance, extract_text
 from avlkit.llm.quality_rules import line_fails
 
 PROSE = "The bus came late because of the snow, and nobody at the stop knew when the next one would be there. "
@@ -55,3 +55,17 @@ def test_page_texts_whatever_the_markup_around_them(spark):
     assert len(found) == len(rows) + 1
     assert {r.page_id: r.text for r in found} == {i: text for i, (_, _, text) in enumerate(pages)}
     assert extract_text(table.where("false")).collect() == []
+
+
+def test_site_trees_judge_branches_by_all_that_lies_below(spark):
+    footer = "<div class='x9'><p>" + "Written, printed and sent by the same few people since 1901. " * 3 + "</p><span>Page {0}</span><div class='t'>{0}</div></div>"
+    menu = "<div class='x1'><div>Start</div><div>Routes</div></div>"
+    stories = [f"<h2>Day {i}</h2>" + "".join(f"<p>{i} {k} {PROSE}</p>" for k in range(3 + i % 3)) for i in range(6)]
+    rows = [(i, f"http://site.example/{i}", f"{menu}<div class='x2'>{story}</div>{footer.format(i)}") for i, story in enumerate(stories)]
+    rows += [(i, f"http://other.example/{i}", f"<div class='x2'>{story}</div>{menu}") for i, story in enumerate(stories[:2])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(pages.where("url like '%site%'")).collect()}
+    assert found == {i: "\n".join([f"Day {i}", *(f"{i} {k} {PROSE}".strip() for k in range(3 + i % 3))]) for i in range(6)}
+    assert all("Start" not in r.text and "Day" in r.text for r in extract_text(pages.where("url like '%other%'")).collect())
+    for r in branch_importance(pages).collect():
+        assert 0 <= r.importance <= 1 + 1e-9 and 0 < r.share <= 1 + 1e-9
