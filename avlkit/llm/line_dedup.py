@@ -4,8 +4,12 @@ The index of lines is a set of sorted runs in levels. A new batch of documents a
 of its own; when a level holds too many runs, they are merged into one run of the next
 level. So a batch writes little more than its own lines, and a lookup reads few runs. A run
 holds, for each distinct line of its documents, a hash and the number of documents with it,
-ordered by the hash. Common lines are looked up once all batches are in, as the last one
-can still make a line of the first one common.
+ordered by the hash.
+
+A batch is merged against the runs first, and adds only lines that none of them knows to be
+common: those are decided, however many more documents have them. The other lines are counted
+on, and looked up once all batches are in, as the last batch can still make a line of the
+first one common.
 
 Everything here is DataFrame functions; texts never leave the JVM.
 """
@@ -22,7 +26,7 @@ from avlkit.llm.text import WHITE_SPACE, row_key
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
-RUNS_PER_LEVEL = 4
+RUNS_PER_LEVEL = 3
 BATCHES = 4
 
 _RUN_SCHEMA = "line LONG, check INT, documents LONG"
@@ -55,10 +59,14 @@ def _line_hashes(text: Column, min_chars: int) -> Column:
 
 @dataclass
 class LineRuns:
-    """The sorted runs of an index, by level; each run is a Parquet folder below root."""
+    """The sorted runs of an index, by level; each run is a Parquet folder below root.
+
+    A line is common from min_documents documents on.
+    """
 
     spark: SparkSession
     root: str
+    min_documents: int = MIN_DOCUMENTS
     levels: list[list[str]] = field(default_factory=list)
     written: int = 0
 
@@ -67,23 +75,29 @@ class LineRuns:
         paths = [path for level in self.levels for path in level]
         return self.spark.read.schema(_RUN_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], _RUN_SCHEMA)
 
-    def add(self, rows: DataFrame, level: int = 0) -> None:
-        """Writes the rows (line, check, documents) as a run of the level, and merges the level when it is full."""
+    def add(self, rows: DataFrame) -> None:
+        """Adds a batch's rows (line, check, documents) as a run, without the lines that a run already knows to be common."""
+        known = self.rows().where(F.col("documents") >= self.min_documents).select("line", "check").distinct()
+        self._write(_counted(rows).join(known.hint("merge"), ["line", "check"], "left_anti"), 0)
+
+    def _write(self, counted: DataFrame, level: int) -> None:
+        """Writes a run of the level, and merges the level into one run of the next when it is full."""
         path = f"{self.root}/level{level}-run{self.written}"
         self.written += 1
-        rows.groupBy("line", "check").agg(F.sum("documents").alias("documents")).sortWithinPartitions(
-            "line", "check"
-        ).write.parquet(path)
+        counted.sortWithinPartitions("line", "check").write.parquet(path)
         self.levels += [[] for _ in range(level + 1 - len(self.levels))]
         self.levels[level].append(path)
         if len(self.levels[level]) >= RUNS_PER_LEVEL:
             full, self.levels[level] = self.levels[level], []
-            self.add(self.spark.read.schema(_RUN_SCHEMA).parquet(*full), level + 1)
+            self._write(_counted(self.spark.read.schema(_RUN_SCHEMA).parquet(*full)), level + 1)
 
-    def common(self, min_documents: int) -> DataFrame:
+    def common(self) -> DataFrame:
         """The lines (line, check) that at least min_documents of the indexed documents have."""
-        found = self.rows().groupBy("line", "check").agg(F.sum("documents").alias("documents"))
-        return found.where(F.col("documents") >= min_documents).select("line", "check")
+        return _counted(self.rows()).where(F.col("documents") >= self.min_documents).select("line", "check")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line", "check").agg(F.sum("documents").alias("documents"))
 
 
 def index_lines(runs: LineRuns, docs: DataFrame, min_chars: int = MIN_CHARS) -> None:
@@ -93,10 +107,8 @@ def index_lines(runs: LineRuns, docs: DataFrame, min_chars: int = MIN_CHARS) ->
     runs.add(lines.select("at.*", F.lit(1).cast("long").alias("documents")))
 
 
-def drop_common_lines(
-    runs: LineRuns, docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS
-) -> DataFrame:
-    """The documents without the lines that at least min_documents indexed documents have.
+def drop_common_lines(runs: LineRuns, docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents without the lines that are common among the indexed documents.
 
     Returns all columns of docs, text with the lines that stay, and n_lines and n_dropped,
     the lines before and those taken out. A null text is one empty line and comes back as
@@ -108,7 +120,7 @@ def drop_common_lines(
     hits = (
         lines.where("at is not null")
         .select("doc_id", "row_key", "at_line", "at.line", "at.check")
-        .join(runs.common(min_documents), ["line", "check"], "left_semi")
+        .join(runs.common(), ["line", "check"], "left_semi")
         .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
         .agg(F.array_sort(F.collect_set("at_line")).alias("_hits"))
     )
@@ -133,7 +145,7 @@ def dedupe_lines(
 ) -> DataFrame:
     """Indexes a whole table, batch by batch, and drops its common lines; see drop_common_lines."""
     spark = docs.sparkSession
-    runs = LineRuns(spark, fresh_subdir(spark, "line-runs"))
+    runs = LineRuns(spark, fresh_subdir(spark, "line-runs"), min_documents)
     for batch in range(batches):
         index_lines(runs, docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)) == batch), min_chars)
-    return drop_common_lines(runs, docs, min_documents, min_chars)
+    return drop_common_lines(runs, docs, min_chars)

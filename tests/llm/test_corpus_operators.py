@@ -87,11 +87,21 @@ def test_common_lines_match_sql(spark, sf_small, odd_dir):
 
 
 def test_line_runs_merge_by_level(spark, scratch_dir):
-    runs = line_dedup.LineRuns(spark, f"{scratch_dir}/runs")
+    runs = line_dedup.LineRuns(spark, f"{scratch_dir}/runs", min_documents=5)
     for batch in range(5):
         line_dedup.index_lines(runs, spark.createDataFrame([(f"All\nown {batch}",)], "text string"))
-    assert [len(level) for level in runs.levels] == [1, 1]
-    assert runs.common(5).count() == 1 and runs.common(1).count() == 6
+    assert [len(level) for level in runs.levels] == [2, 1]
+    assert runs.rows().count() == 8 and runs.common().count() == 1
+
+
+def test_lines_known_to_be_common_are_not_added_again(spark, scratch_dir):
+    runs = line_dedup.LineRuns(spark, f"{scratch_dir}/runs", min_documents=2)
+    batch = spark.createDataFrame([("All\nown",), ("all",)], "text string")
+    line_dedup.index_lines(runs, batch)
+    line_dedup.index_lines(runs, batch)
+    assert sorted(r.documents for r in runs.rows().collect()) == [1, 1, 2]
+    assert runs.common().count() == 2
+    assert {r.text for r in line_dedup.drop_common_lines(runs, spark.createDataFrame([(1, "ALL\nnew\nown")], "doc_id long, text string")).collect()} == {"new"}
 
 
 def _without_repeats(texts, window):
