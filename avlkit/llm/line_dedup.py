@@ -73,7 +73,9 @@ class LineRuns:
     def rows(self) -> DataFrame:
         """The rows of all runs; a line has one row in each run that knows it."""
         paths = [path for level in self.levels for path in level]
-        return self.spark.read.schema(_RUN_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], _RUN_SCHEMA)
+        if not paths:
+            return self.spark.range(0).selectExpr("id AS line", "CAST(id AS INT) AS check", "id AS documents")
+        return self.spark.read.schema(_RUN_SCHEMA).parquet(*paths)
 
     def add(self, rows: DataFrame) -> None:
         """Adds a batch's rows (line, check, documents) as a run, without the lines that a run already knows to be common."""
