@@ -7,8 +7,6 @@ Arrow batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -119,6 +117,8 @@ def match_runs_to_routes(pings: DataFrame, timetable: DataFrame) -> DataFrame:
 
 def best_chain(calls: np.ndarray, rows: np.ndarray, gains: np.ndarray) -> int:
     """The largest sum of gains of pairs that rise in both calls and rows; pairs come ordered by call."""
+    if (np.diff(calls) > 0).all() and (np.diff(rows) > 0).all():
+        return int(gains.sum())
     best = np.zeros(len(gains), np.int64)
     for i in range(len(gains)):
         before = (calls[:i] < calls[i]) & (rows[:i] < rows[i])
@@ -126,50 +126,92 @@ def best_chain(calls: np.ndarray, rows: np.ndarray, gains: np.ndarray) -> int:
     return int(best.max(initial=0))
 
 
-def _chains(pairs: DataFrame) -> DataFrame:
-    """The score of each run and candidate: (run, candidate, score_us)."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [best_chain(*arrays) for arrays in zip(batch["calls"], batch["rows"], batch["gains"], strict=True)]
-            yield batch[[*RUN, "candidate"]].assign(score_us=found)
-
-    columns = [F.col(f"pairs.{name}").alias(f"{name}s") for name in ("call", "row", "gain")]
-    return pairs.select(*RUN, "candidate", *columns).mapInPandas(score, "vehicle_journey_id long, time_frame date, candidate long, score_us long")
+PAIRS_AT_ONCE = 1_000_000
+
+
+def _spread(lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of all lists in one array, the list each comes from, and its place there."""
+    sizes = lists.map(len).to_numpy(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.concatenate(lists.to_list()).astype(np.int64), owner, np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]
+
+
+def best_candidates(runs: pd.DataFrame, planned: pd.DataFrame, limit_us: int, slot: int, slot_us: int) -> tuple[list[int], list[int], list[int]]:
+    """The run numbers, best candidates and scores among journeys whose first agreement with the run is in a time slot."""
+    us, run, call = _spread(runs["us"])
+    stop = _spread(runs["stops"])[0]
+    planned_us, journey, row = _spread(planned["planned_us"])
+    planned_stop = _spread(planned["stops"])[0]
+    ids = planned["candidate"].to_numpy(np.int64)
+    # Rows in order of stop and time, so those within the limit of a call are neighbours.
+    times = np.unique(planned_us)
+    width = len(times) + 1
+    place = planned_stop * width + np.searchsorted(times, planned_us)
+    order = place.argsort(kind="stable")
+    place, planned_us, journey, row = place[order], planned_us[order], journey[order], row[order]
+    start = np.searchsorted(place, stop * width + np.searchsorted(times, us - limit_us, "right"))
+    met = np.searchsorted(place, stop * width + np.searchsorted(times, us + limit_us)) - start
+
+    found: tuple[list[int], list[int], list[int]] = ([], [], [])
+    blocks = np.bincount(run, met, len(runs)).cumsum() // PAIRS_AT_ONCE
+    for block in np.unique(blocks):
+        some = np.flatnonzero((blocks[run] == block) & (met > 0))
+        if not len(some):
+            continue
+        at = np.repeat(some, met[some])
+        to = np.arange(len(at)) + np.repeat(start[some] - (met[some].cumsum() - met[some]), met[some])
+        pair = run[at] * len(ids) + journey[to]
+        order = pair.argsort(kind="stable")
+        at, to, pair = at[order], to[order], pair[order]
+        gain = limit_us - np.abs(us[at] - planned_us[to])
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        # Each call pairs once, so its best gain bounds what it can bring.
+        once = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
+        bound = np.add.reduceat(np.maximum.reduceat(gain, once), np.searchsorted(once, first))
+        end = np.append(first[1:], len(pair))
+        of, candidate = pair[first] // len(ids), ids[pair[first] % len(ids)]
+        here = np.flatnonzero(us[at[first]] // slot_us == slot)
+        # The most promising candidate of each run comes first, then those that could still beat it.
+        last, best = -1, (0, 0)
+        for i in here[np.lexsort((candidate[here], -bound[here], of[here]))]:
+            if of[i] != last:
+                last, best = of[i], (0, 0)
+                for column, value in zip(found, (last, 0, 0), strict=True):
+                    column.append(int(value))
+            if (bound[i], -candidate[i]) > best:
+                pairs = slice(first[i], end[i])
+                best = max(best, (best_chain(call[at[pairs]], row[to[pairs]], gain[pairs]), -int(candidate[i])))
+                found[1][-1], found[2][-1] = -best[1], best[0]
+    return found
 
 
 def identify_unlabelled_runs(pings: DataFrame, timetable: DataFrame, limit_s: int = 1200) -> DataFrame:
     """The planned journey that each run's calls at stops fit best, and how well.
 
     A call and a planned stop that agree score limit_s less the seconds between them; pairs
-    never cross. The run's own id only names it. Only journeys that share a stop within the
-    limit are compared. The most promising one of each run is scored first, and then those
-    that could still beat it.
+    never cross. The run's own id only names it. Runs and journeys meet whole in the hours of
+    their calls, so what agrees is compared there and only the best journey of each run
+    leaves. The most promising one is scored first, and then those that could still beat it.
     """
     limit_us = limit_s * 1_000_000
+    slot_us = max(3_600_000_000, 2 * limit_us)
     arrivals = pings.filter("at_stop = 1").select(*RUN, "stop_id", "ts_us").dropna().groupBy(*RUN, "stop_id").agg(F.min("ts_us").alias("us"))
     runs = arrivals.groupBy(*RUN).agg(F.array_sort(F.collect_list(F.struct("us", "stop_id"))).alias("calls"))
-    calls = runs.select(*RUN, F.posexplode("calls").alias("call", "at")).select(*RUN, "call", "at.*")
+    slots = F.array_distinct(F.transform("calls.us", lambda us: F.floor(us / slot_us)))
+    calls = runs.select(*RUN, F.col("calls.us").alias("us"), F.col("calls.stop_id").alias("stops"), F.explode(slots).alias("slot"))
 
     order = F.array_sort(F.collect_list(F.struct("stop_seq", "stop_time_id", "stop_id", F.unix_micros("scheduled_at").alias("planned_us"))))
     planned = timetable.groupBy(F.col("service_date").alias("time_frame"), F.col("vehicle_journey_id").alias("candidate")).agg(order.alias("rows"))
-    planned = planned.select("time_frame", "candidate", F.posexplode("rows").alias("row", "at"))
-    planned = planned.select("time_frame", "candidate", "row", "at.stop_id", "at.planned_us", F.floor(F.col("at.planned_us") / limit_us).alias("slot"))
-    slots = F.explode(F.sequence(F.floor(F.col("us") / limit_us) - 1, F.floor(F.col("us") / limit_us) + 1))
-    gain = limit_us - F.abs(F.col("us") - F.col("planned_us"))
-    met = calls.withColumn("slot", slots).join(planned, ["time_frame", "stop_id", "slot"]).withColumn("gain", gain).filter("gain > 0")
-
-    pairs = met.groupBy(*RUN, "candidate").agg(F.array_sort(F.collect_list(F.struct("call", "row", "gain"))).alias("pairs"))
-    # Each call pairs once, so its best gain bounds what it can bring.
-    bound = F.aggregate("pairs", F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).alias("call"), F.lit(0).cast("long").alias("top")), lambda s, p: F.struct(
-        (s["sum"] + F.when(p["call"] == s["call"], F.greatest(p["gain"] - s["top"], F.lit(0))).otherwise(p["gain"])).alias("sum"),
-        p["call"].alias("call"), F.when(p["call"] == s["call"], F.greatest(p["gain"], s["top"])).otherwise(p["gain"]).alias("top")))["sum"]
-    pairs = pairs.withColumn("bound_us", bound)
-    likely = pairs.groupBy(*RUN).agg(F.max_by("candidate", F.struct("bound_us", -F.col("candidate"))).alias("candidate"))
-    first = _chains(pairs.join(likely, [*RUN, "candidate"]))
-    to_beat = first.select(*RUN, F.col("score_us").alias("_score"), F.col("candidate").alias("_candidate"))
-    rest = pairs.join(to_beat, RUN).filter("candidate != _candidate AND (bound_us > _score OR bound_us = _score AND candidate < _candidate)")
-    scores = first.unionByName(_chains(rest))
+    near = F.array_distinct(F.flatten(F.transform("rows.planned_us", lambda us: F.array(F.floor((us - limit_us) / slot_us), F.floor((us + limit_us) / slot_us)))))
+    planned = planned.select("time_frame", "candidate", F.col("rows.planned_us").alias("planned_us"), F.col("rows.stop_id").alias("stops"), F.explode(near).alias("slot"))
+
+    def compare(key: tuple, runs: pd.DataFrame, planned: pd.DataFrame) -> pd.DataFrame:
+        number, candidate, score = best_candidates(runs, planned, limit_us, key[1], slot_us) if len(runs) and len(planned) else ([], [], [])
+        return runs[RUN].iloc[number].assign(candidate=candidate, score_us=score)
+
+    place = ["time_frame", "slot"]
+    scores = calls.groupBy(*place).cogroup(planned.groupBy(*place)).applyInPandas(
+        compare, "vehicle_journey_id long, time_frame date, candidate long, score_us long")
     best = scores.groupBy(*RUN).agg(F.max(F.struct("score_us", -F.col("candidate"))).alias("best"))
     return runs.select(*RUN).join(best, RUN, "left").select(
         *RUN, (-F.col("best.col2")).alias("matched_journey_id"), (F.col("best.score_us") / 1_000_000).alias("score"))

@@ -13,7 +13,7 @@ import pytest
 
 from avlkit.operators import fleet_size, periods, proximity, timetable, tracks
 from avlkit.schema import PING_SCHEMA
-from avlkit.tables import read_pings
+from avlkit.tables import read_pings, read_table
 
 DAY = dt.date(2013, 1, 18)
 START = 1_358_496_000_000_000  # 8:00 of that day
@@ -127,6 +127,24 @@ def test_unlabelled_runs_find_the_journey_that_fits_best(spark):
     assert {r.vehicle_journey_id: (r.matched_journey_id, r.score) for r in found} == want
 
 
+def test_calls_and_planned_stops_are_not_paired_in_a_join(spark, sf_small):
+    found = tracks.identify_unlabelled_runs(read_pings(spark, sf_small), read_table(spark, sf_small, "timetable"))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "stop_id" not in joins[0]
+
+
+def test_runs_compared_in_small_blocks_find_the_same(spark, sf_small, monkeypatch):
+    pings, plan = read_pings(spark, sf_small), read_table(spark, sf_small, "timetable")
+    runs = pings.filter("at_stop = 1").select("vehicle_journey_id", "stop_id", "ts_us").dropna().toPandas().groupby("vehicle_journey_id")
+    runs = runs.agg(us=("ts_us", sorted), stops=("stop_id", list)).reset_index()
+    planned = plan.selectExpr("vehicle_journey_id AS candidate", "unix_micros(scheduled_at) AS planned_us", "stop_id AS stops").toPandas()
+    planned = planned.groupby("candidate").agg(list).reset_index()
+    slot_us = 10**17  # all times share one slot
+    usual = tracks.best_candidates(runs, planned, 1_200_000_000, 0, slot_us)
+    monkeypatch.setattr(tracks, "PAIRS_AT_ONCE", 3)
+    assert usual[0] and tracks.best_candidates(runs, planned, 1_200_000_000, 0, slot_us) == usual
+
+
 def plain_periods(values):
     n = len(values)
     penalty = math.log(n) * np.square(np.diff(values)).mean() if n > 1 else 0
