@@ -47,6 +47,11 @@ def _stored_on(spark: SparkSession, path: str, days: list[int | None]) -> DataFr
     return stored.filter(known | day.isNull() if None in days else known)
 
 
+def _in_date_order(rows: DataFrame) -> DataFrame:
+    """The rows ready to be written by local date: each date lies in as few tasks, and so files, as its size asks for."""
+    return rows.hint("rebalance", "local_date").sortWithinPartitions("local_date", *[c for c in ("ts_us",) if c in rows.columns])
+
+
 def merge_new_pings(table_path: str, delivery: DataFrame, zone: str = SERVICE_ZONE) -> int:
     """Insert the delivery's distinct rows that the stored table does not hold; return how many.
 
@@ -77,7 +82,6 @@ def _arrival_rows(pings: DataFrame, zone: str) -> DataFrame:
         pings.filter((F.col("at_stop") == 1) & F.col("vehicle_journey_id").isNotNull()
                      & F.col("stop_id").isNotNull())
         .select(*PING_COLUMNS)
-        .distinct()
         .withColumn("local_date", local_date_of("ts_us", zone))
     )
 
@@ -106,13 +110,14 @@ def upsert_stop_arrivals(table_root: str, delivery: DataFrame, zone: str = SERVI
     days = _dates_of(rows)
     if not days:
         return 0
+    rows = rows.distinct()
     if _exists(spark, seen_path):
         stored = _stored_on(spark, seen_path, days)
         rows = rows.join(stored, _same_row(rows, stored, DATED_PINGS.names), "left_anti")
     rows = rows.checkpoint(eager=True)
     added = rows.count()
     if added:
-        rows.sortWithinPartitions("local_date", "ts_us").write.mode("append") \
+        _in_date_order(rows).write.mode("append") \
             .partitionBy("local_date").parquet(seen_path)
     touched = _stored_on(spark, seen_path, days)
     merged = _arrival_aggregate(touched).select(
@@ -120,7 +125,7 @@ def upsert_stop_arrivals(table_root: str, delivery: DataFrame, zone: str = SERVI
         "last_us", "pings",
     )
     (
-        merged.sortWithinPartitions("local_date")
+        _in_date_order(merged)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("local_date").parquet(arrivals_path)
     )

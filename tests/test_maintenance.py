@@ -69,3 +69,15 @@ def test_upsert_stop_arrivals_split_and_replay(spark, sf_small, scratch_dir, par
     got = read_stop_arrivals(spark, root)
     want = _expected_arrivals(pings).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("merge, folder", [(upsert_stop_arrivals, "/seen"), (upsert_stop_arrivals, "/arrivals")])
+def test_a_merge_writes_few_files_for_each_date(spark, sf_small, scratch_dir, merge, folder):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        merge(f"{scratch_dir}/table", read_pings(spark, sf_small))
+    finally:
+        spark.conf.unset(setting)
+    stored = spark.read.parquet(f"{scratch_dir}/table{folder}")
+    assert len(stored.inputFiles()) == stored.select("local_date").distinct().count()
