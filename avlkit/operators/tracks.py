@@ -89,6 +89,17 @@ def _metres(lon: np.ndarray, lat: np.ndarray, stop_lon: np.ndarray, stop_lat: np
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(half, 1)))
 
 
+def place_runs(lon: pd.Series, lat: pd.Series, stop_lon: pd.Series, stop_lat: pd.Series) -> pd.DataFrame:
+    """The places of each run's reports on its route and their distances, as arrays."""
+    at, distance_m = [], []
+    for run in zip(lon, lat, stop_lon, stop_lat, strict=True):
+        away = _metres(*run)
+        places = place_in_order(away)
+        at.append(places.astype(np.int32))
+        distance_m.append(away[np.arange(len(places)), places])
+    return pd.DataFrame({"at": pd.Series(at, dtype=object), "distance_m": pd.Series(distance_m, dtype=object)})
+
+
 def match_runs_to_routes(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     """The planned stop of each report of a run, with its distance.
 
@@ -101,17 +112,14 @@ def match_runs_to_routes(pings: DataFrame, timetable: DataFrame) -> DataFrame:
     routes = located.groupBy("vehicle_journey_id", F.col("service_date").alias("time_frame")).agg(F.array_sort(F.collect_list(stop)).alias("route"))
     runs = _as_row(_located(pings)).join(routes, RUN).withColumns({"stop_lon": F.col("route.lon"), "stop_lat": F.col("route.lat")})
 
-    @F.pandas_udf("array<struct<at: int, distance_m: double>>")
-    def placed(lon: pd.Series, lat: pd.Series, stop_lon: pd.Series, stop_lat: pd.Series) -> pd.Series:
-        found = []
-        for run in zip(lon, lat, stop_lon, stop_lat, strict=True):
-            away = _metres(*run)
-            places = place_in_order(away)
-            found.append([{"at": int(place), "distance_m": float(row[place])} for place, row in zip(places, away, strict=True)])
-        return pd.Series(found)
-
-    rows = runs.select(*RUN, "route", F.explode(F.arrays_zip("reports", placed("lon", "lat", "stop_lon", "stop_lat").alias("placed"))).alias("r"))
-    stops = rows.select(*RUN, "r.reports.*", F.get("route", F.col("r.placed.at")).alias("stop"), "r.placed.distance_m")
+    @F.pandas_udf("at array<int>, distance_m array<double>")
+    def placed(lon: pd.Series, lat: pd.Series, stop_lon: pd.Series, stop_lat: pd.Series) -> pd.DataFrame:
+        return place_runs(lon, lat, stop_lon, stop_lat)
+
+    found = runs.select(*RUN, "route", "reports", placed("lon", "lat", "stop_lon", "stop_lat").alias("placed"))
+    each = F.arrays_zip("reports", F.col("placed.at").alias("at"), F.col("placed.distance_m").alias("distance_m"))
+    rows = found.select(*RUN, "route", F.explode(each).alias("r"))
+    stops = rows.select(*RUN, "r.reports.*", F.get("route", F.col("r.at")).alias("stop"), "r.distance_m")
     return stops.select(*RUN, "ts_us", "longitude", "latitude", "stop.stop_time_id", "stop.stop_seq", "stop.stop_id", "distance_m")
 
 

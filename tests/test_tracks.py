@@ -7,8 +7,10 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from avlkit.operators import fleet_size, periods, proximity, timetable, tracks
@@ -206,3 +208,14 @@ def test_revised_times_never_fall_and_fit_best(spark):
     reports = [{"vehicle_journey_id": 1, "time_frame": DAY, "at_stop": 1, "stop_id": stop, "ts_us": START + s * 1_000_000} for stop, s in ((1, 300), (2, 200), (4, 900))]
     found = timetable.revise_timetable(spark.createDataFrame(rows + rows[:2], PLAN), pings_of(spark, reports * 2)).orderBy("stop_seq").collect()
     assert [(r.arrivals, r.proposed_s) for r in found] == [(1, 29_050.0), (1, 29_050.0), (0, None), (1, 29_700.0)]
+
+
+def test_placed_runs_take_little_memory():
+    rng = np.random.default_rng(2)
+    runs, reports = 200, 300
+    columns = [pd.Series([rng.uniform(0, 0.1, n) for _ in range(runs)]) for n in (reports, reports, 20, 20)]
+    tracemalloc.start()
+    found = tracks.place_runs(*columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["at"].map(len).eq(reports).all() and peak < 40 * runs * reports
