@@ -70,7 +70,7 @@ def merge_new_pings(table_path: str, delivery: DataFrame, zone: str = SERVICE_ZO
     new = new.checkpoint(eager=True)
     inserted = new.count()
     if inserted:
-        new.sortWithinPartitions("local_date", "ts_us").write.mode("append").partitionBy("local_date").parquet(table_path)
+        _in_date_order(new).write.mode("append").partitionBy("local_date").parquet(table_path)
     return inserted
 
 

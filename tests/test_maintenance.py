@@ -71,7 +71,7 @@ def test_upsert_stop_arrivals_split_and_replay(spark, sf_small, scratch_dir, par
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("merge, folder", [(upsert_stop_arrivals, "/seen"), (upsert_stop_arrivals, "/arrivals")])
+@pytest.mark.parametrize("merge, folder", [(merge_new_pings, ""), (upsert_stop_arrivals, "/seen"), (upsert_stop_arrivals, "/arrivals")])
 def test_a_merge_writes_few_files_for_each_date(spark, sf_small, scratch_dir, merge, folder):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
