@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from avlkit.config import SERVICE_ZONE
 from avlkit.functions.geo import EARTH_RADIUS_KM, haversine
 from avlkit.functions.localtime import ensure_local_time, in_local_window, local_hour_of
-from avlkit.operators.ordered import with_previous, with_running_count
+from avlkit.operators.ordered import hour_bucket
 from avlkit.operators.stops import first_per_key
 from avlkit.schema import PING_COLUMNS
 
@@ -330,29 +330,33 @@ def congestion_episodes(pings: DataFrame) -> DataFrame:
     """Maximal runs of consecutive congested reports within each journey run.
 
     Reports of a run are ordered by time, then longitude and latitude (nulls last),
-    with the remaining columns only breaking ties. A congested report starts an
-    episode when the report before it is not congested or does not exist; the episode
-    number is the running count of starts. Both steps use the bucketed helpers, so a
-    run id shared by many reports is still ordered in hour-sized pieces.
+    with the remaining columns only breaking ties. Whole reports are shuffled once, to the
+    hours of their runs, where they shrink to stretches of reports that are all congested
+    or all not. Stretches that meet at an hour's end are joined afterwards.
     """
-    rows = _known_run(pings).filter(F.col("congestion").isNotNull()).distinct()
-    order = [F.col("ts_us")]
-    for c in ("longitude", "latitude"):
-        order += [F.col(c).isNull(), F.col(c)]
-    for c in PING_COLUMNS:
-        if c not in ("ts_us", "longitude", "latitude", "vehicle_journey_id", "time_frame"):
-            order += [F.col(c).isNull(), F.col(c)]
-    flagged = with_previous(rows, RUN, order, ["congestion"]).withColumn(
-        "_start", (F.col("congestion") == 1) & F.coalesce(F.col("prev_congestion") != 1, F.lit(True)))
-    numbered = with_running_count(flagged, RUN, order, "_start", "_episode")
-    first = F.min(F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(order)], F.col("stop_id").alias("_stop")))
+    hour = [*RUN, "_hour"]
+    known = _known_run(pings).filter(F.col("congestion").isNotNull()).select(*PING_COLUMNS, hour_bucket().alias("_hour"))
+    rows = known.repartition(*hour).distinct()
+    first = ["ts_us", "longitude", "latitude"]
+    order = [F.col(c).asc_nulls_last() for c in first + [c for c in PING_COLUMNS if c not in first + RUN]]
+    in_hour = Window.partitionBy(*hour).orderBy(*order)
+    congested = F.col("congestion") == 1
+    turned = rows.withColumn("_turn", F.coalesce((F.lag("congestion").over(in_hour) == 1) != congested, F.lit(True)))
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (
+        turned.withColumn("_stretch", F.count_if("_turn").over(so_far))
+        .groupBy(*hour, "_stretch")
+        .agg(F.max(congested).alias("_congested"), F.min("ts_us").alias("start_us"), F.max("ts_us").alias("end_us"),
+             F.count(F.lit(1)).alias("reports"), F.max(F.when(F.col("_turn"), F.col("stop_id"))).alias("_stop"))
+    )
+    in_run = Window.partitionBy(*RUN).orderBy("_hour", "_stretch")
+    begun = stretches.withColumn("_begins", F.col("_congested") & ~F.coalesce(F.lag("_congested").over(in_run), F.lit(False)))
     return (
-        numbered.filter(F.col("congestion") == 1)
-        .groupBy(*RUN, "_episode")
-        .agg(first.alias("_first"), F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("reports"))
-        .select(*RUN, F.col("_episode").cast("int").alias("episode"),
-                F.col("_first._o0").alias("start_us"), "end_us", "reports",
-                F.col("_first._stop").alias("start_stop"))
+        begun.withColumn("episode", F.count_if("_begins").over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+        .filter("_congested")
+        .groupBy(*RUN, "episode")
+        .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.sum("reports").alias("reports"),
+             F.max(F.when(F.col("_begins"), F.col("_stop"))).alias("start_stop"))
     )
 
 
