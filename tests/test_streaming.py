@@ -64,6 +64,28 @@ def test_stop_visits_once_across_batches_and_restart(spark, scratch_dir):
     assert counts.filter(F.col("count") > 1).count() == 0
 
 
+def test_state_partitions_hold_over_a_restart_and_leave_the_session_alone(spark, scratch_dir):
+    src, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def start():
+        visits = queries.live_hourly_visits_in_box(read_ping_feed_stream(spark, src), **BOX)
+        return sinks.start_batch_folders(visits, out, ckpt, mode="complete")
+
+    def partitions(query):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == setting
+        query.awaitTermination()
+        return [op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]]
+
+    _stage(src, ["a.csv", "b.csv.1"])
+    with sinks.state_partitions(spark, 3):
+        query = start()
+    assert set(partitions(query)) == {3}
+    _stage(src, ["sub/c.csv"])
+    assert set(partitions(start())) == {3}
+    assert sinks.read_latest_complete(spark, out).agg(F.sum("visits")).first()[0] == 5
+
+
 def test_stream_buses_at_stop_is_stateless(spark, scratch_dir):
     import datetime as dt
 
