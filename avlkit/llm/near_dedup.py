@@ -110,8 +110,12 @@ def _centre_pairs(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of each bucket's members (node, root, bucket) with its centre, if their roots differ.
 
     The centre is the member that is least after an exclusive or with the bucket's key:
-    another one in each bucket, found by a plain minimum.
+    another one in each bucket, found by a plain minimum. Members without a root column
+    are their own roots.
     """
+    members = members.repartition("bucket")  # one shuffle for the centres and for the pairs
+    if "root" not in members.columns:
+        members = members.withColumn("root", F.col("node"))
     order = F.col("node").bitwiseXOR(F.col("bucket"))
     centres = (
         members.groupBy("bucket")
@@ -119,7 +123,8 @@ def _centre_pairs(members: DataFrame) -> DataFrame:
         .where("size > 1")
         .select("bucket", F.col("least").bitwiseXOR(F.col("bucket")).alias("centre"), "centre_root")
     )
-    pairs = members.join(centres, "bucket").where("root != centre_root")
+    # A null-safe comparison adds no filter to one side only, which would part the shuffle in two.
+    pairs = members.join(centres, "bucket").where("not root <=> centre_root")
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -134,8 +139,8 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _coarse(nodes: DataFrame) -> DataFrame:
-    """The nodes' buckets of one band each: (node, root, bucket)."""
-    return nodes.select("node", "root", F.explode("bands").alias("bucket"))
+    """The nodes' buckets of one band each: (node, bucket), with the root if nodes have one."""
+    return nodes.select(*(name for name in ("node", "root") if name in nodes.columns), F.explode("bands").alias("bucket"))
 
 
 def _finer(nodes: DataFrame, deals: range) -> DataFrame:
@@ -302,16 +307,16 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "row_key")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
-    nodes = stored(nodes.withColumn("root", F.col("node")), "nodes")
+    nodes = stored(nodes, "nodes")
     near = stored(_centre_pairs(_coarse(nodes)), "near")
     met = near.select(F.col("a").alias("node")).unionByName(near.select(F.col("b").alias("node"))).distinct()
-    active = stored(nodes.join(met, "node", "left_semi"), "active")
+    active = stored(nodes.join(met, "node", "left_semi").withColumn("root", F.col("node")), "active")
     pairs = stored(_estimated(near.unionByName(_centre_pairs(_finer(active, range(1)))).distinct(), active), "pairs")
     keys = active.select("node", F.col("at.doc_id").alias("_id"), F.col("at.row_key").alias("_key"))
     texts = source.join(keys, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "texts")
 
-    def linked(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+    def linked(roots: DataFrame, pairs: DataFrame, texts: DataFrame = texts) -> DataFrame:
         """The nodes' roots (node, root) after the links among the pairs; each root stands for all linked before."""
         joined = connected_components(_links(pairs, texts.join(roots, "node").select("node", "root", "text"), shingle_words, min_percent))
         found = roots.join(joined.toDF("root", "_root"), "root", "left")
@@ -322,8 +327,9 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     buckets = _coarse(mixed).unionByName(_finer(mixed, range(1 + MORE_DEALS)))
     roots = linked(roots, _estimated(_centre_pairs(buckets), mixed))
     mixed = _in_mixed_buckets(mixed.drop("root").join(roots, "node")).select("node", "root")
-    first = stored(_first_shingles(stored(texts.join(mixed, "node"), "mixed-texts"), shingle_words, min_percent), "first")
-    roots = linked(roots, stored(_all_pairs_apart(first, min_percent), "pairs-apart"))
+    texts = stored(texts.join(mixed, "node"), "mixed-texts")
+    first = stored(_first_shingles(texts, shingle_words, min_percent), "first")
+    roots = linked(roots, stored(_all_pairs_apart(first, min_percent), "pairs-apart"), texts.drop("root"))
 
     groups = nodes.select("node", "at").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     with_id_first = F.struct(F.col("at.doc_id").isNull(), "at.doc_id", "at.row_key")

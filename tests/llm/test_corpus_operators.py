@@ -167,6 +167,26 @@ def test_one_row_stays_of_each_group(spark):
     assert sum(i == 1 and t in alike for i, t in found) == 1
 
 
+def test_groups_shuffle_texts_and_buckets_once(spark, capsys):
+    """A second shuffle of either would hold as much disk again."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        docs = spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id long, text string, lang string, source string, n_chars long")
+        corpus_pipeline.keep_one_of_each_group(spark, docs, "").explain()
+        after_join, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+        assert join and "Exchange" not in after_join
+
+        nodes = spark.createDataFrame([(1, [7, 8]), (2, [7, 9]), (3, [5, 9])], "node long, bands array<long>")
+        pairs = near_dedup._centre_pairs(near_dedup._coarse(nodes))
+        assert {tuple(p) for p in pairs.collect()} == {(1, 2), (2, 3)}
+        capsys.readouterr()
+        pairs.explain()
+        assert "ReusedExchange" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 101), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "u long, v long")).collect()
