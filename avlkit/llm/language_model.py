op8_document_scores: search the stored model without copying it

Symptom: Scoring took most of the CPU time, and more for each text as the model grew.
Evidence: The pairs lay in packed 12-byte rows, so every search copied all their hashes first; on 0.5 GB of documents the scoring stage took 186 s of task time.
Fix: The model's columns are stored apart in Arrow files and searched where they are mapped; values of a single word are worked out once in each block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 714 -> 476 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 16920 -> 3868 s, shuffle 12.15 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 13.05 -> 13.05 GB, longest task 348 -> 51 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 262 -> 258 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,9 +2,10 @@
 
 Spark counts the pairs: tasks count within blocks of text, deal the counts out by the
 first word, and merge them. A second shuffle brings together what the pairs say about each
-word. The model lies in the shared folder as arrays ordered by hash, one file for each
+word. The model lies in the shared folder as tables ordered by hash, one Arrow file for each
 range of hashes. Scoring tasks map the files into memory, so a worker holds only the pages
-that it looks at, and workers on one machine share them.
+that it looks at, and workers on one machine share them. Columns are stored apart: a search
+for hashes then works on the mapped pages, while one in packed rows copies all hashes first.
 
 Every pair is stored, also those seen once: most pairs of a corpus are, and a good part of
 any text rests on them. What the discounts take off a word's pairs goes to the single
@@ -109,8 +110,9 @@ def _write(folder: str, name: str, rows: np.ndarray) -> None:
     store, path = fs.FileSystem.from_uri(folder)
     draft = f"{path}/{name}.{uuid.uuid4().hex}"
     store.create_dir(path)
-    with store.open_output_stream(draft) as out:
-        out.write(rows.tobytes())
+    columns = pa.record_batch({column: np.ascontiguousarray(rows[column]) for column in rows.dtype.names})
+    with store.open_output_stream(draft) as out, pa.ipc.new_file(out, columns.schema) as file:
+        file.write_batch(columns)
     store.move(draft, f"{path}/{name}")
 
 
@@ -196,7 +198,7 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 
 
 class Scorer:
-    """Looks words and pairs up in the mapped arrays of a model."""
+    """Looks words and pairs up in the mapped columns of a model."""
 
     def __init__(self, model: Model):
         self.model, s = model, model.statistics
@@ -215,53 +217,54 @@ class Scorer:
         taken = [s["before_1"], s["before_2"], s["words"] - s["before_1"] - s["before_2"]]
         self.unseen = float(self.word_discounts[1:] @ taken) / max(s["pairs"], 1) / (s["words"] + 1) if s["pairs"] else 1.0
 
-    def _map(self, name: str, kind: np.dtype, names: set[str]) -> np.ndarray:
+    def _map(self, name: str, kind: np.dtype, names: set[str]) -> dict[str, np.ndarray]:
         if name not in names:
-            return np.zeros(0, kind)
+            return {column: np.zeros(0, kind[column]) for column in kind.names}
         path = f"{self.path}/{name}"
         if self.copies:
             fs.copy_files(path, f"{self.copies.name}/{name}", source_filesystem=self.store, destination_filesystem=fs.LocalFileSystem())
             path = f"{self.copies.name}/{name}"
-        return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
-
-    def _find(self, arrays: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
-        """The row of each key, all zeros where there is none; keys are in order."""
-        found = np.zeros(len(keys), arrays[0].dtype)
-        cuts = np.searchsorted(_part(keys, len(arrays)), np.arange(len(arrays) + 1))
-        for i, rows in enumerate(arrays):
-            own = keys[cuts[i] : cuts[i + 1]]
-            if len(own) and len(rows):
-                at = np.minimum(np.searchsorted(rows["key"], own), len(rows) - 1)
-                hit = rows[at]
-                hit[hit["key"] != own] = 0
-                found[cuts[i] : cuts[i + 1]] = hit
+        columns = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+        return {column: columns[column].to_numpy() for column in kind.names}
+
+    def _find(self, files: list[dict[str, np.ndarray]], keys: np.ndarray) -> dict[str, np.ndarray]:
+        """What the model holds for each key, zeros where it has none; keys are in order."""
+        found = {name: np.zeros(len(keys), column.dtype) for name, column in files[0].items()}
+        cuts = np.searchsorted(_part(keys, len(files)), np.arange(len(files) + 1))
+        for i, columns in enumerate(files):
+            own, stored_keys = keys[cuts[i] : cuts[i + 1]], columns["key"]
+            if len(own) and len(stored_keys):
+                at = np.minimum(np.searchsorted(stored_keys, own), len(stored_keys) - 1)
+                hit = np.flatnonzero(stored_keys[at] == own)
+                for name, column in columns.items():
+                    found[name][cuts[i] + hit] = column[at[hit]]
         return found
 
     def score(self, block: Block) -> dict[str, np.ndarray]:
         """For each text: its tokens, those known, and the two log10 probabilities."""
         first, second, bounds = _tokens(block)
-        keys, place = np.unique(np.concatenate([second, [_BEGIN]]), return_inverse=True)
-        words = self._find(self.words, keys)
-        word, before = words[place[:-1]], np.empty(len(second), np.int64)
-        before[1:] = place[:-2]
+        keys, place = np.unique(np.append(second, _BEGIN), return_inverse=True)
+        word, before = place[:-1], np.empty(len(second), np.int64)
+        before[1:] = word[:-1]
         before[bounds[:-1]] = place[-1]
         pair_keys, pair_place = np.unique(_pair_keys(first, second), return_inverse=True)
         pairs = self._find(self.pairs, pair_keys)["count"][pair_place].astype(np.int64)
 
+        # What depends on one word alone is worked out once for each word of the block.
+        words = self._find(self.words, keys)
         total, vocabulary = self.model.statistics["tokens"], self.model.statistics["words"]
-        base = np.log10((word["count"] + 0.5) / (total + 0.5 * (vocabulary + 1)))
-        sources = word["before"].astype(np.int64)
+        base = np.log10((words["count"] + 0.5) / (total + 0.5 * (vocabulary + 1)))
+        sources = words["before"].astype(np.int64)
         alone = np.maximum(sources - self.word_discounts[np.minimum(sources, 3)], 0) / max(self.model.statistics["pairs"], 1) + self.unseen
         d = self.pair_discounts
-        context = words[before]
-        held_back = d[1] * context["once"] + d[2] * context["twice"] + d[3] * context["more"]
+        held_back = d[1] * words["once"] + d[2] * words["twice"] + d[3] * words["more"]
         # A text's begin is no token, so how often it came before something is the count of ends.
-        ends = self._find(self.words, np.array([_END]))["count"][0]
-        seen = np.where(first == _BEGIN, ends, context["count"]).astype(np.float64)
+        seen = np.where(keys == _BEGIN, words["count"][keys == _END], words["count"]).astype(np.float64)
         known = seen > 0
         seen[~known] = 1
-        chance = np.where(known, np.maximum(pairs - d[np.minimum(pairs, 3)], 0) / seen + held_back / seen * alone, alone)
-        found = {"n_known": (word["count"] > 0).astype(np.int64), "base_score": base, "score": np.log10(chance)}
+        after_known = np.maximum(pairs - d[np.minimum(pairs, 3)], 0) / seen[before] + (held_back / seen)[before] * alone[word]
+        chance = np.where(known[before], after_known, alone[word])
+        found = {"n_known": (words["count"] > 0).astype(np.int64)[word], "base_score": base[word], "score": np.log10(chance)}
         return {"n_tokens": np.diff(bounds)} | {name: np.add.reduceat(values, bounds[:-1]) for name, values in found.items()}
 
 

@@ -37,6 +37,12 @@ def test_a_model_with_a_missing_file_is_refused(spark):
         language_model.Scorer(model)
 
 
+def test_stored_hashes_are_searched_without_a_copy(spark):
+    scorer = language_model.Scorer(language_model.train(spark.createDataFrame(TEXTS, "doc_id long, text string")))
+    found = [columns["key"] for columns in (*scorer.pairs, *scorer.words) if len(columns["key"])]
+    assert found and all(keys.flags.c_contiguous and keys.flags.aligned and not keys.flags.owndata for keys in found)
+
+
 def test_counts_of_common_pairs_do_not_overflow():
     rows = np.array([(7, 8, 3_000_000_000)], language_model._TRIPLE)
     merged = language_model._merge_triples([rows, rows])
