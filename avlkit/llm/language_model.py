op8_document_scores: count word pairs by sorting plain numbers

Symptom: Training spent most of its CPU time on putting word pairs in order.
Evidence: Every token became a packed row, ordered by two hashes one after the other; on 0.5 GB of documents the counting stage took 52 s of task time and the merging stage 43 s.
Fix: A block numbers its distinct words, so one sort of numbers counts its pairs; merges move packed rows with take.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 714 -> 476 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 16920 -> 3868 s, shuffle 12.15 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 13.05 -> 13.05 GB, longest task 348 -> 51 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 262 -> 258 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -44,16 +44,26 @@ _TRIPLE_SUM = np.dtype([("first", "<u8"), ("second", "<u8"), ("count", "<u8")])
 _STATISTICS = ["files", "pairs", "pairs_1", "pairs_2", "pairs_3", "pairs_4", "tokens", "words", "before_1", "before_2", "before_3", "before_4"]
 
 
-def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all tokens, of the token before each, and where each text begins among them."""
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that occur, in order; the place among them of each token and of the one before it; where each text begins."""
     data = LOWER[block.data]
     words = find_words(block)
-    second = np.insert(word_hashes(data, words), words.bounds[1:], _END)
+    hashes = np.insert(word_hashes(data, words), words.bounds[1:], _END)
     bounds = words.bounds + np.arange(len(words.bounds))
-    first = np.empty_like(second)
+    distinct, place = np.unique(np.append(hashes, _BEGIN), return_inverse=True)
+    first, second = np.empty(len(hashes), np.int64), place[:-1]
     first[1:] = second[:-1]
-    first[bounds[:-1]] = _BEGIN
-    return first, second, bounds
+    first[bounds[:-1]] = place[-1]
+    return distinct, first, second, bounds
+
+
+def _count_pairs(block: Block) -> np.ndarray:
+    """How often each pair of neighbouring tokens occurs, in order."""
+    distinct, first, second, _ = _tokens(block)
+    pairs, counts = np.unique(first * len(distinct) + second, return_counts=True)
+    rows = np.empty(len(pairs), _TRIPLE)
+    rows["first"], rows["second"], rows["count"] = distinct[pairs // len(distinct)], distinct[pairs % len(distinct)], counts
+    return rows
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -84,12 +94,12 @@ def _deal(rows: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
 
 def _merge(rows: np.ndarray, *keys: str) -> np.ndarray:
     """Adds up the rows with equal keys, which come out in order."""
-    rows = rows[np.lexsort([rows[k] for k in reversed(keys)])]
+    rows = rows.take(np.lexsort([rows[k] for k in reversed(keys)]))  # several times as fast as an index for packed rows
     if not len(rows):
         return rows
     new = np.concatenate([[True], np.any([rows[k][1:] != rows[k][:-1] for k in keys], axis=0)])
     starts = np.flatnonzero(new)
-    merged = rows[starts].copy()
+    merged = rows.take(starts)
     for name in rows.dtype.names:
         if name not in keys:
             merged[name] = np.add.reduceat(rows[name], starts)
@@ -152,10 +162,7 @@ def train(docs: DataFrame) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, block_bytes=BLOCK_BYTES):
-                first, second, _ = _tokens(block)
-                rows = np.empty(len(first), _TRIPLE)
-                rows["first"], rows["second"], rows["count"] = first, second, 1
-                yield _deal(_merge(rows, "first", "second"), "first", parts)
+                yield _deal(_count_pairs(block), "first", parts)
 
     def merge_pairs(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
@@ -242,12 +249,8 @@ class Scorer:
 
     def score(self, block: Block) -> dict[str, np.ndarray]:
         """For each text: its tokens, those known, and the two log10 probabilities."""
-        first, second, bounds = _tokens(block)
-        keys, place = np.unique(np.append(second, _BEGIN), return_inverse=True)
-        word, before = place[:-1], np.empty(len(second), np.int64)
-        before[1:] = word[:-1]
-        before[bounds[:-1]] = place[-1]
-        pair_keys, pair_place = np.unique(_pair_keys(first, second), return_inverse=True)
+        keys, before, word, bounds = _tokens(block)
+        pair_keys, pair_place = np.unique(_pair_keys(keys[before], keys[word]), return_inverse=True)
         pairs = self._find(self.pairs, pair_keys)["count"][pair_place].astype(np.int64)
 
         # What depends on one word alone is worked out once for each word of the block.

@@ -7,9 +7,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from avlkit.llm import language_model
+from avlkit.llm.text import blocks
 
 TEXTS = [(1, "a b a b c"), (2, "A b"), (3, None), (4, ""), (5, "d \n a")]
 
@@ -48,3 +50,15 @@ def test_counts_of_common_pairs_do_not_overflow():
     merged = language_model._merge_triples([rows, rows])
     assert merged["count"].tolist() == [6_000_000_000]
     assert language_model._pair_rows(merged)["count"][0] == pytest.approx(6e9)
+
+
+def test_a_block_counts_each_pair_once():
+    texts = [text for _, text in TEXTS]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    (block,) = blocks(batch)
+    tokens = [["<begin>", *(text or "").lower().split(), "<end>"] for text in texts]
+    expected = Counter(pair for text in tokens for pair in zip(text, text[1:], strict=False))
+    rows = language_model._count_pairs(block)
+    assert sorted(rows["count"]) == sorted(expected.values())
+    assert len(np.unique(rows[["first", "second"]])) == len(rows)
+    assert (np.diff(rows["first"].astype(object)) >= 0).all()
